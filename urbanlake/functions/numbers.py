@@ -16,8 +16,19 @@ def round_half_up(col: Column | str, scale: int = 0) -> Column:
 
 
 def percent(part: Column | str, total: Column | str, scale: int = 1) -> Column:
-    """part / total x 100 rounded half up; NULL when total is 0."""
-    return F.round(F.try_divide(_c(part).cast("double"), _c(total).cast("double")) * 100, scale)
+    """part / total x 100 in exact decimals, rounded half up; NULL when total is 0."""
+    ratio = F.try_divide(_c(part).cast("decimal(20,0)") * 100, _c(total).cast("decimal(20,0)"))
+    return F.round(ratio, scale).cast("double")
+
+
+def mean_rounded(col: Column | str, scale: int) -> Column:
+    """Aggregate: the exact mean of the values' decimal forms, rounded half up.
+
+    Averaging doubles can land just below a half (7.164999... for 7.165), so
+    the mean is taken over exact decimals before rounding.
+    """
+    exact = _c(col).cast("string").cast("decimal(28,10)")
+    return F.round(F.avg(exact), scale).cast("double")
 
 
 def age_years(dob: Column | str, as_of: Column | str) -> Column:

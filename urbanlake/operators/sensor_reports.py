@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from urbanlake.functions.numbers import percent
 from urbanlake.functions.time import day_period, hour_in, hour_of
 from urbanlake.operators.features import BUS_PERIOD_CUTS, usable_rows
 from urbanlake.streaming.enrich import RUSH_HOURS
@@ -175,7 +176,7 @@ def emergency_by_type(calls: DataFrame) -> DataFrame:
                .agg(F.count(F.lit(1)).alias("total_calls"),
                     F.avg(_resp()).alias("avg_response"),
                     F.count_if(_resp() > DELAYED_MINUTES).alias("delayed_count")))
-    rate = F.round(F.col("delayed_count").cast("double") / F.col("total_calls") * 100, 1)
+    rate = percent("delayed_count", "total_calls", 1)
     return (grouped.withColumn("delay_rate", rate)
             .orderBy(_desc("total_calls"), _asc("event_type_id")))
 

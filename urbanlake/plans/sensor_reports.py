@@ -241,7 +241,7 @@ WITH g AS (
          CAST(count_if(response_time_minutes > 20) AS BIGINT) AS delayed_count
   FROM emergency_calls WHERE response_time_minutes IS NOT NULL GROUP BY event_type_id)
 SELECT event_type_id, total_calls, avg_response, delayed_count,
-       CAST(round(CAST(CAST(CAST(delayed_count AS DOUBLE) / total_calls * 100 AS VARCHAR)
+       CAST(round(CAST(CAST(CAST(delayed_count AS DECIMAL(20, 0)) * 100 / total_calls AS VARCHAR)
                        AS DECIMAL(38, 12)), 1) AS DOUBLE) AS delay_rate
 FROM g ORDER BY total_calls DESC, event_type_id ASC NULLS LAST
 """
