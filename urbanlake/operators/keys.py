@@ -17,15 +17,30 @@ from pyspark.sql.window import Window
 
 from urbanlake.session import checkpoint_root
 
-_ROW_BITS = 33  # monotonically_increasing_id keeps the row number in the low 33 bits
+# Key sets up to this many rows are numbered by one window task; larger ones
+# take the partitioned path.
+SINGLE_TASK_ROWS = 1_000_000
 
 
 def consecutive_keys(df: DataFrame, order: list[Column | str], key: str,
-                     start: int | Column = 1, partitions: int | None = None) -> DataFrame:
+                     start: int | Column = 1, partitions: int | None = None,
+                     single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
     """Add ``key`` numbering the rows start, start+1, ... in ``order``.
 
     The order must be total (no ties) for the numbering to be deterministic.
+    A key set whose row count is within ``single_task_rows`` (checked first)
+    is numbered by a single ``row_number`` window; larger sets are numbered
+    per range partition.
     """
+    start_col = start if isinstance(start, Column) else F.lit(start)
+    if df.limit(single_task_rows + 1).count() <= single_task_rows:
+        numbered = df.withColumn("_kn", F.row_number().over(Window.orderBy(*order)))
+        return numbered.withColumn(key, (start_col + F.col("_kn") - 1).cast("bigint")).drop("_kn")
+    return _partitioned_keys(df, order, key, start_col, partitions)
+
+
+def _partitioned_keys(df: DataFrame, order: list[Column | str], key: str, start_col: Column,
+                      partitions: int | None) -> DataFrame:
     spark = df.sparkSession
     checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -37,7 +52,6 @@ def consecutive_keys(df: DataFrame, order: list[Column | str], key: str,
                                      F.min("_km").alias("_kfirst"))
     before = Window.orderBy("_kp").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.withColumn("_koff", F.coalesce(F.sum("_kn").over(before), F.lit(0)))
-    start_col = start if isinstance(start, Column) else F.lit(start)
     numbered = fixed.join(F.broadcast(offsets.select("_kp", "_koff", "_kfirst")), "_kp")
     return numbered.withColumn(
         key, (start_col + F.col("_koff") + F.col("_km") - F.col("_kfirst")).cast("bigint")

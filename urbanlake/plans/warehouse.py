@@ -14,6 +14,7 @@ from urbanlake.functions.text import clean_strings
 from urbanlake.operators import dimensions as D
 from urbanlake.operators import facts as FA
 from urbanlake.operators import scd2
+from urbanlake.operators.lookups import bounded_broadcast
 from urbanlake.session import scratch_path
 from urbanlake.sources.lake import materialize
 from urbanlake.sources.tables import read_table
@@ -35,7 +36,7 @@ def load_dimensions(spark: SparkSession, data_dir: str, names: list[str],
     for name in names:
         if name == "calendar":
             readings = [read_table(spark, data_dir, t) for t in calendar_tables]
-            dims[name] = D.calendar_from_readings(readings).checkpoint(eager=True)
+            dims[name] = D.calendar_from_readings(readings)
         elif name == "buildings":
             dims[name] = scd2.scd2_history(read_table(spark, data_dir, "building_snapshots"))
         elif name == "devices":
@@ -46,15 +47,22 @@ def load_dimensions(spark: SparkSession, data_dir: str, names: list[str],
             spec = D.CODE_DIMENSIONS[name]
             src = D.dimension_source(spec, city_codes=read_table(spark, data_dir, "city_codes"))
             dims[name] = D.load_insert_only_dim(None, src, spec)
-    return dims
+    return {name: df.cache() for name, df in dims.items()}
 
 
-def _fact(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def fact_with_dimensions(spark: SparkSession, data_dir: str, name: str,
+                         extra: tuple[str, ...] = ()) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """The (unwritten) fact and the dimensions it was looked up in."""
     spec = FA.FACTS[name]
-    needed = sorted({lk.dimension for lk in spec.lookups})
+    needed = sorted({lk.dimension for lk in spec.lookups} | set(extra))
     dims = load_dimensions(spark, data_dir, needed, calendar_tables=[spec.source])
-    fact = FA.build_fact(silver(spark, data_dir, spec.source), dims, spec)
-    return materialize(fact, f"{scratch_path(spark, 'gold')}/{spec.table}", ["date_sk"])
+    return FA.build_fact(silver(spark, data_dir, spec.source), dims, spec), dims
+
+
+def _fact(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    fact, _ = fact_with_dimensions(spark, data_dir, name)
+    table = FA.FACTS[name].table
+    return materialize(fact, f"{scratch_path(spark, 'gold')}/{table}", ["date_sk"])
 
 
 def dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -296,13 +304,12 @@ FROM bin_readings
 
 def traffic_by_zone_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline star query: traffic facts per zone name, busiest first."""
-    facts = fact_traffic_load(spark, data_dir)
-    zones = load_dimensions(spark, data_dir, ["zones"])["zones"]
-    return star_traffic_by_zone_name(facts, zones)
+    facts, dims = fact_with_dimensions(spark, data_dir, "traffic")
+    return star_traffic_by_zone_name(facts, dims["zones"])
 
 
 def star_traffic_by_zone_name(facts: DataFrame, zones: DataFrame) -> DataFrame:
-    names = F.broadcast(zones.select("zone_sk", "zone_name"))
+    names = bounded_broadcast(zones.select("zone_sk", "zone_name"))
     return (facts.join(names, "zone_sk")
             .groupBy("zone_name")
             .agg(F.count(F.lit(1)).alias("total_readings"),
@@ -327,13 +334,12 @@ GROUP BY zn.zone_name ORDER BY total_readings DESC, zone_name ASC NULLS LAST
 
 def energy_by_building_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Energy facts per building type of their building version, most readings first."""
-    facts = fact_energy_load(spark, data_dir)
-    buildings = load_dimensions(spark, data_dir, ["buildings"])["buildings"]
-    return star_energy_by_building_type(facts, buildings)
+    facts, dims = fact_with_dimensions(spark, data_dir, "energy")
+    return star_energy_by_building_type(facts, dims["buildings"])
 
 
 def star_energy_by_building_type(facts: DataFrame, buildings: DataFrame) -> DataFrame:
-    types = buildings.select("building_sk", "building_type")
+    types = bounded_broadcast(buildings.select("building_sk", "building_type"))
     return (facts.join(types, "building_sk")
             .groupBy("building_type")
             .agg(F.count(F.lit(1)).alias("readings"),
