@@ -9,6 +9,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import time
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -45,26 +46,37 @@ FACT_SOURCES = {"energy": "energy_consumption", "traffic": "traffic", "bus_gps":
 REPORT_SCHEMA = "layer string, table_name string, record_count bigint, seconds double"
 
 
+# Independent tables of one layer are written as concurrent Spark jobs.
+PARALLEL_WRITES = 8
+
+
 @dataclass
 class LoadReport:
     rows: list[tuple[str, str, int, float]]
 
-    def add(self, layer: str, table: str, spark: SparkSession, start: float) -> None:
-        count = spark.table(f"{layer}.{table}").count()
-        elapsed = round(time.monotonic() - start, 3)
-        log.info("%s.%s: %d rows in %.3f s", layer, table, count, elapsed)
-        self.rows.append((layer, table, count, elapsed))
-
     def frame(self, spark: SparkSession) -> DataFrame:
         return spark.createDataFrame(self.rows, REPORT_SCHEMA)
 
 
-def _write(df: DataFrame, layer: str, table: str, root: str, report: LoadReport,
-           partition_by: list[str] | None = None) -> None:
+def _write_one(df: DataFrame, layer: str, table: str, root: str,
+               partition_by: list[str] | None) -> tuple[str, str, int, float]:
     start = time.monotonic()
     overwrite_table(df, f"{layer}.{table}", path=f"{root}/{layer}/{table}",
                     partition_by=partition_by)
-    report.add(layer, table, df.sparkSession, start)
+    count = df.sparkSession.table(f"{layer}.{table}").count()
+    elapsed = round(time.monotonic() - start, 3)
+    log.info("%s.%s: %d rows in %.3f s", layer, table, count, elapsed)
+    return layer, table, count, elapsed
+
+
+def _write_layer(spark: SparkSession, layer: str, tables: dict[str, DataFrame], root: str,
+                 report: LoadReport, partition_by: list[str] | None = None) -> None:
+    """Overwrite every table of a layer, submitting the writes concurrently."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
+    with ThreadPoolExecutor(max_workers=PARALLEL_WRITES) as pool:
+        futures = [pool.submit(_write_one, df, layer, name, root, partition_by)
+                   for name, df in tables.items()]
+        report.rows.extend(f.result() for f in futures)
 
 
 def run_medallion(spark: SparkSession, data_dir: str, root: str,
@@ -82,13 +94,12 @@ def run_medallion(spark: SparkSession, data_dir: str, root: str,
     codes = read_table(spark, data_dir, "city_codes")
     for name, code_type in BRONZE_CODES.items():
         bronze[name] = codes.where(F.col("code_type") == code_type)
-    for name, df in bronze.items():
-        _write(df, "bronze", name, root, report)
+    _write_layer(spark, "bronze", bronze, root, report)
 
     stamp = F.lit(as_of).cast("timestamp_ntz")
-    for name in bronze:
-        cleaned = clean_strings(spark.table(f"bronze.{name}")).withColumn("dwh_create_date", stamp)
-        _write(cleaned, "silver", name, root, report)
+    cleaned = {name: clean_strings(spark.table(f"bronze.{name}")).withColumn(
+        "dwh_create_date", stamp) for name in bronze}
+    _write_layer(spark, "silver", cleaned, root, report)
     silver = {name: spark.table(f"silver.{name}") for name in bronze}
 
     dims: dict[str, DataFrame] = {
@@ -107,14 +118,15 @@ def run_medallion(spark: SparkSession, data_dir: str, root: str,
             None, D.dimension_source(spec, city_codes=codes_silver), spec)
     gold_names = {"calendar": "dim_calendar", "buildings": "dim_buildings",
                   **{n: D.DIMENSIONS[n].table for n in D.DIMENSIONS}}
-    for name, table in gold_names.items():
-        _write(dims[name], "gold", table, root, report)
+    _write_layer(spark, "gold", {table: dims[name] for name, table in gold_names.items()},
+                 root, report)
     stored = {name: spark.table(f"gold.{table}") for name, table in gold_names.items()}
 
+    facts = {}
     for fact_name, source in FACT_SOURCES.items():
         spec = FA.FACTS[fact_name]
-        fact = FA.build_fact(silver[source], stored, spec)
-        _write(fact.select(*spec.columns), "gold", spec.table, root, report, ["date_sk"])
+        facts[spec.table] = FA.build_fact(silver[source], stored, spec).select(*spec.columns)
+    _write_layer(spark, "gold", facts, root, report, ["date_sk"])
     return report.frame(spark)
 
 
@@ -236,10 +248,9 @@ def replicate_database(spark: SparkSession, source: TableSource, database: str,
     ``database`` with lineage columns; a failed table is reported and skipped."""
     run_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
     wanted = {n.lower() for n in only} if only else None
-    rows = []
-    for schema, table in source.list_tables():
-        if wanted is not None and table.lower() not in wanted:
-            continue
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+
+    def copy(schema: str, table: str) -> tuple[str, str, int, str]:
         target = target_name(schema, table)
         try:
             df = source.read(schema, table).withColumns({
@@ -247,10 +258,15 @@ def replicate_database(spark: SparkSession, source: TableSource, database: str,
                 "_source_schema": F.lit(schema),
                 "_source_table": F.lit(table)})
             overwrite_table(df, f"{database}.{target}", path=f"{root}/{target}")
-            rows.append((table, target, spark.table(f"{database}.{target}").count(), "success"))
+            return table, target, spark.table(f"{database}.{target}").count(), "success"
         except Exception:
             log.exception("replication of %s.%s failed", schema, table)
-            rows.append((table, target, 0, "failed"))
+            return table, target, 0, "failed"
+
+    chosen = [(s, t) for s, t in source.list_tables()
+              if wanted is None or t.lower() in wanted]
+    with ThreadPoolExecutor(max_workers=PARALLEL_WRITES) as pool:
+        rows = list(pool.map(lambda st: copy(*st), chosen))
     failures = sum(1 for r in rows if r[3] == "failed")
     log.info("replicated %d tables, %d failed", len(rows) - failures, failures)
     return spark.createDataFrame(
