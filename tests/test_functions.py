@@ -125,3 +125,36 @@ def test_calendar_weekend_is_friday_and_saturday(spark):
     assert cal[dt.date(2025, 9, 6)]["is_weekend"]
     assert not cal[dt.date(2025, 9, 7)]["is_weekend"]
     assert friday["date_sk"] == 20250905 and friday["month_name"] == "September"
+
+
+def test_trim_fill_and_audit(spark):
+    from urbanlake.functions.audit import add_audit_columns
+    from urbanlake.functions.text import fill_unknown_member, trim_strings
+
+    df = spark.createDataFrame([(" a\t", None), ("", "T1")], "s string, truck_id string")
+    assert [tuple(r) for r in trim_strings(df).collect()] == [("a", None), ("", "T1")]
+    filled = fill_unknown_member(df, {"truck_id": "T000"})
+    assert [r["truck_id"] for r in filled.collect()] == ["T000", "T1"]
+    stamped = add_audit_columns(df, "star", as_of="2026-04-01 00:00:00")
+    assert {r["entry_date_key"] for r in stamped.collect()} == {20260401}
+    rep = add_audit_columns(df, "replica", "2026-04-01 00:00:00", "dbo", "trucks").collect()[0]
+    assert rep["_source_schema"] == "dbo" and rep["_source_table"] == "trucks"
+
+
+def test_json_decoding_keeps_broken_messages(spark):
+    from urbanlake.schemas import flat_schema
+    from urbanlake.streaming.sources import decode_json
+
+    # Made-up messages, one of them deliberately broken.
+    msgs = spark.createDataFrame([('{"zone_id": "Z1", "vehicle_count": 7}',), ("{not json",),
+                                  ('{"zone_id": "Z2", "vehicle_count": "many"}',)], "value string")
+    schema = flat_schema("zone_id string, vehicle_count int")
+    rows = [tuple(r) for r in msgs.select(*decode_json(msgs["value"], schema)).collect()]
+    assert rows[0] == ("Z1", 7) and rows[1] == (None, None) and rows[2][1] is None
+
+
+def test_lake_fallback(spark, tmp_path):
+    from urbanlake.sources.tables import read_lake_or_fallback
+
+    got = read_lake_or_fallback(spark, str(tmp_path / "missing"), lambda: spark.range(3))
+    assert got.count() == 3

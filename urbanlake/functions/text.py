@@ -25,3 +25,15 @@ def clean_strings(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
         f.name for f in df.schema.fields if isinstance(f.dataType, StringType)}
     return df.select([clean_text(f.name).alias(f.name) if f.name in targets else F.col(f.name)
                       for f in df.schema.fields])
+
+
+def trim_strings(df: DataFrame) -> DataFrame:
+    """Strip spaces and tabs at both ends of every string column, keeping empty text."""
+    return df.select([F.btrim(F.col(f.name), F.lit(_BLANKS)).alias(f.name)
+                      if isinstance(f.dataType, StringType) else F.col(f.name)
+                      for f in df.schema.fields])
+
+
+def fill_unknown_member(df: DataFrame, defaults: dict[str, str]) -> DataFrame:
+    """Replace a missing reference with its dimension's unknown member (such as B000)."""
+    return df.fillna(defaults)

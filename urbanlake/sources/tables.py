@@ -24,3 +24,27 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_tables(spark: SparkSession, data_dir: str, names: list[str]) -> dict[str, DataFrame]:
     return {name: read_table(spark, data_dir, name) for name in names}
+
+
+def preview(df: DataFrame, columns: list[str], n: int = 20,
+            order: list[str] | None = None) -> DataFrame:
+    """The first ``n`` rows of chosen columns, in ``order`` when given."""
+    picked = df.select(*columns)
+    return (picked.orderBy(*order) if order else picked).limit(n)
+
+
+def read_lake_or_fallback(spark: SparkSession, path: str, fallback, treat_empty_as_missing=False
+                          ) -> DataFrame:
+    """Scan a landed Parquet folder, or call ``fallback()`` when the folder is
+    missing (or, on request, empty).  Other errors propagate."""
+    from pyspark.errors import AnalysisException
+
+    try:
+        df = spark.read.parquet(path)
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
+            raise
+        return fallback()
+    if treat_empty_as_missing and df.isEmpty():
+        return fallback()
+    return df

@@ -54,3 +54,15 @@ def read_folder_stream(spark: SparkSession, folder: str, schema: StructType,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
+
+
+def read_topic_batch(spark: SparkSession, bootstrap_servers: str, topic: str,
+                     schema: StructType) -> DataFrame:
+    """Bounded read of a Kafka topic from the earliest to the latest offsets, decoded."""
+    raw = (spark.read.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
+           .option("subscribe", topic).option("startingOffsets", "earliest")
+           .option("endingOffsets", "latest").load())
+    return raw.select(F.col("partition").alias("kafka_partition"),
+                      F.col("offset").alias("kafka_offset"),
+                      F.col("timestamp").cast("timestamp_ntz").alias("kafka_ts"),
+                      *decode_json(F.col("value"), schema))
