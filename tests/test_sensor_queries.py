@@ -48,3 +48,16 @@ CASES = [
 def test_matches_sql(spark, data_root, query, sql, ordered, folder):
     data_dir = f"{data_root}/{folder}"
     assert_matches(query(spark, data_dir), sql, data_dir, ordered=ordered)
+
+
+ADDED = [
+    (SR.topic_delivery_quality, SR.TOPIC_DELIVERY_QUALITY_SQL),
+    (SR.energy_hourly_consumption, SR.ENERGY_HOURLY_CONSUMPTION_SQL),
+]
+
+
+@pytest.mark.parametrize("query,sql", ADDED, ids=[c[0].__name__ for c in ADDED])
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_added_queries_match_sql(spark, data_root, query, sql, folder):
+    data_dir = f"{data_root}/{folder}"
+    assert_matches(query(spark, data_dir), sql, data_dir)

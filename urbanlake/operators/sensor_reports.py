@@ -229,3 +229,53 @@ def top_critical_event_types(calls: DataFrame, n: int = 3) -> DataFrame:
     return (_critical(calls).groupBy("event_type_id")
             .agg(F.count(F.lit(1)).alias("calls"))
             .orderBy(_desc("calls"), _asc("event_type_id")).limit(n))
+
+
+# ---- delivery quality and hourly roll-ups --------------------------------
+
+HEAD = ("kafka_partition", "kafka_offset", "kafka_ts")
+LATE_AFTER_HOURS = 1
+
+
+def delivery_quality(readings: DataFrame, topic: str) -> DataFrame:
+    """One row per topic: messages, redelivered copies, undecoded messages,
+    messages arriving more than an hour after their event time, and the
+    largest arrival delay in hours.
+
+    A redelivered copy repeats every message field of an earlier message;
+    copies are found with a distinct count over the message fields.
+    """
+    fields = [c for c in readings.columns if c not in HEAD]
+    event = F.try_to_timestamp(F.col("ts"), F.lit("yyyy-MM-dd'T'HH:mm:ss"))
+    lag_hours = (F.unix_micros(F.col("kafka_ts").cast("timestamp"))
+                 - F.unix_micros(event.cast("timestamp"))) / F.lit(3_600_000_000)
+    all_null = None
+    for c in fields:
+        part = F.col(c).isNull()
+        all_null = part if all_null is None else all_null & part
+    decoded = readings.where(~all_null)
+    per_row = readings.agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count_if(all_null).alias("undecoded"),
+        F.count_if(lag_hours > LATE_AFTER_HOURS).alias("late"),
+        F.max(lag_hours).alias("max_lag_hours"))
+    distinct = decoded.agg(F.count(F.lit(1)).alias("_decoded"),
+                           F.count_distinct(F.struct(*fields)).alias("_unique"))
+    return per_row.crossJoin(distinct).select(
+        F.lit(topic).alias("topic"), "messages",
+        (F.col("_decoded") - F.col("_unique")).alias("redelivered"),
+        "undecoded", "late", "max_lag_hours")
+
+
+def energy_hourly(readings: DataFrame) -> DataFrame:
+    """Per building and event hour: good readings, total and mean kWh (exact, 4 places)."""
+    good = usable_rows(readings, "energy").where(F.col("building_id").isNotNull())
+    hour = F.date_trunc("hour", F.try_to_timestamp(
+        F.col("ts"), F.lit("yyyy-MM-dd'T'HH:mm:ss"))).cast("timestamp_ntz")
+    kwh = F.col("kwh").cast("string").cast("decimal(28,10)")
+    return (good.withColumn("hour_start", hour).where(F.col("hour_start").isNotNull())
+            .groupBy("building_id", "hour_start")
+            .agg(F.count(F.lit(1)).alias("readings"),
+                 F.round(F.sum(kwh), 4).cast("double").alias("total_kwh"),
+                 F.round(F.avg(kwh), 4).cast("double").alias("avg_kwh"))
+            .orderBy("building_id", "hour_start"))

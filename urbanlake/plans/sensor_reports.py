@@ -334,3 +334,58 @@ FROM emergency_calls
 WHERE response_time_minutes IS NOT NULL AND priority_level = 'Critical'
 GROUP BY event_type_id ORDER BY calls DESC, event_type_id ASC NULLS LAST LIMIT 3
 """
+
+
+def topic_delivery_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sensor topic: messages, redelivered copies, undecoded and late messages."""
+    from urbanlake.schemas import TOPIC_TABLES
+
+    parts = [R.delivery_quality(read_table(spark, data_dir, t), topic)
+             for topic, t in TOPIC_TABLES.items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def _quality_sql(topic: str, table: str, fields: list[str]) -> str:
+    cols = ", ".join(fields)
+    all_null = " AND ".join(f"{c} IS NULL" for c in fields)
+    lag = ("(epoch_us(kafka_ts) - epoch_us(try_strptime(ts, '%Y-%m-%dT%H:%M:%S'))) "
+           "/ 3600000000.0")
+    return f"""SELECT '{topic}' AS topic, count(*) AS messages,
+       (SELECT count(*) - count(DISTINCT ({cols})) FROM {table} WHERE NOT ({all_null}))
+         AS redelivered,
+       CAST(count_if({all_null}) AS BIGINT) AS undecoded,
+       CAST(count_if({lag} > 1) AS BIGINT) AS late, max({lag}) AS max_lag_hours
+FROM {table}"""
+
+
+def _message_fields(table: str) -> list[str]:
+    from urbanlake.schemas import SCHEMAS
+
+    return [f.name for f in SCHEMAS[table].fields if f.name not in R.HEAD]
+
+
+TOPIC_DELIVERY_QUALITY_SQL = "\nUNION ALL\n".join(
+    _quality_sql(topic, table, _message_fields(table)) for topic, table in
+    [("energy", "energy_readings"), ("traffic", "traffic_readings"), ("bus_gps", "bus_pings"),
+     ("waste", "bin_readings"), ("emergency", "emergency_calls")])
+
+
+def energy_hourly_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly kWh roll-up per building over good-quality readings."""
+    return R.energy_hourly(_energy(spark, data_dir))
+
+
+ENERGY_HOURLY_CONSUMPTION_SQL = """
+SELECT building_id, date_trunc('hour', try_strptime(ts, '%Y-%m-%dT%H:%M:%S')) AS hour_start,
+       count(*) AS readings,
+       CAST(round(sum(CAST(CAST(kwh AS VARCHAR) AS DECIMAL(28, 10))), 4) AS DOUBLE) AS total_kwh,
+       CAST(round(CAST(CAST(sum(CAST(CAST(kwh AS VARCHAR) AS DECIMAL(28, 10))) / count(kwh)
+            AS VARCHAR) AS DECIMAL(38, 12)), 4) AS DOUBLE) AS avg_kwh
+FROM energy_readings
+WHERE quality_flag = 'GOOD' AND building_id IS NOT NULL
+  AND try_strptime(ts, '%Y-%m-%dT%H:%M:%S') IS NOT NULL
+GROUP BY 1, 2 ORDER BY 1, 2
+"""
