@@ -5,7 +5,6 @@ import datetime as dt
 import tempfile
 import time
 
-from pyspark.sql import functions as F
 
 from urbanlake.schemas import SCHEMAS
 from urbanlake.streaming import windows as WN

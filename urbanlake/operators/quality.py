@@ -10,7 +10,8 @@ from urbanlake.functions.text import clean_text
 from urbanlake.operators.lookups import bounded_broadcast
 
 
-def _union(parts: list[DataFrame]) -> DataFrame:
+def union_all(parts: list[DataFrame]) -> DataFrame:
+    """Stack DataFrames with the same columns, matched by name."""
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -52,14 +53,14 @@ def orphan_references(df: DataFrame, table_name: str, column: str,
 
 def table_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     """One row per table with its row count."""
-    return _union([df.agg(F.count(F.lit(1)).alias("record_count"))
+    return union_all([df.agg(F.count(F.lit(1)).alias("record_count"))
                    .select(F.lit(name).alias("table_name"), "record_count")
                    for name, df in tables.items()])
 
 
 def topic_message_counts(topics: dict[str, DataFrame]) -> DataFrame:
     """Per topic: partitions seen and the sum of their end offsets; then a total row."""
-    per_topic = _union([
+    per_topic = union_all([
         df.groupBy("kafka_partition").agg((F.max("kafka_offset") + 1).alias("_end"))
         .agg(F.count(F.lit(1)).alias("partitions"),
              F.coalesce(F.sum("_end"), F.lit(0)).cast("bigint").alias("messages"))

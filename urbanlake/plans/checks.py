@@ -29,7 +29,7 @@ def primary_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """NULL and repeated values of the key columns that should be unique."""
     parts = [Q.check_primary_key(read_table(spark, data_dir, t), t, k)
              for t, k in PRIMARY_KEYS.items()]
-    return Q._union(parts)
+    return Q.union_all(parts)
 
 
 PRIMARY_KEY_CHECK_SQL = "\nUNION ALL\n".join(
@@ -65,7 +65,7 @@ def foreign_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
         ("emergency_calls", "zone_id", zones), ("emergency_calls", "building_id", buildings),
         ("emergency_calls", "event_type_id", events),
     ]
-    return Q._union([Q.orphan_references(t(table), table, col, valid)
+    return Q.union_all([Q.orphan_references(t(table), table, col, valid)
                      for table, col, valid in checks])
 
 
