@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from urbanlake.functions.money import DEFAULT_USD_TO_EGP, convert_amount, parse_datetime, parse_integer
 from urbanlake.functions.time import date_key
+from urbanlake.operators.dedupe import dedupe_by_key
 from urbanlake.operators.lookups import bounded_broadcast
 from urbanlake.schemas import ORDER_COLUMNS
 
@@ -65,12 +66,7 @@ def valid_lines(tx: DataFrame, products: DataFrame) -> DataFrame:
 def pick_per_id(lines: DataFrame, keep: str = "first",
                 order: list[str] | None = None) -> DataFrame:
     """One line per transaction id: the first (or last) in ``order``."""
-    order = order or _FILE_ORDER
-    rank = F.struct(*order)
-    payload = F.struct(*[c for c in lines.columns if c != "_tx_id"])
-    agg = F.min_by(payload, rank) if keep == "first" else F.max_by(payload, rank)
-    picked = lines.groupBy("_tx_id").agg(agg.alias("_row"))
-    return picked.select("_tx_id", "_row.*")
+    return dedupe_by_key(lines, "_tx_id", order or _FILE_ORDER, keep)
 
 
 def price_lines(lines: DataFrame, customers: DataFrame,

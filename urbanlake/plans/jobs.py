@@ -237,6 +237,12 @@ class JdbcSource:
         return read_jdbc(self.spark, self.url, f"{schema}.{table}", self.properties)
 
 
+def discover_tables(source: TableSource, only: list[str] | None = None) -> list[tuple[str, str]]:
+    """Source tables, optionally only those named (ignoring case)."""
+    wanted = {n.lower() for n in only} if only else None
+    return [(s, t) for s, t in source.list_tables() if wanted is None or t.lower() in wanted]
+
+
 def target_name(schema: str, table: str, default_schema: str = "dbo") -> str:
     base = table if schema == default_schema else f"{schema}_{table}"
     return normalise_table_name(base)
@@ -247,7 +253,6 @@ def replicate_database(spark: SparkSession, source: TableSource, database: str,
     """Copy every source table (optionally only the named ones, ignoring case) into
     ``database`` with lineage columns; a failed table is reported and skipped."""
     run_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
-    wanted = {n.lower() for n in only} if only else None
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
 
     def copy(schema: str, table: str) -> tuple[str, str, int, str]:
@@ -263,8 +268,7 @@ def replicate_database(spark: SparkSession, source: TableSource, database: str,
             log.exception("replication of %s.%s failed", schema, table)
             return table, target, 0, "failed"
 
-    chosen = [(s, t) for s, t in source.list_tables()
-              if wanted is None or t.lower() in wanted]
+    chosen = discover_tables(source, only)
     with ThreadPoolExecutor(max_workers=PARALLEL_WRITES) as pool:
         rows = list(pool.map(lambda st: copy(*st), chosen))
     failures = sum(1 for r in rows if r[3] == "failed")
