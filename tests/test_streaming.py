@@ -65,3 +65,18 @@ def test_window_boundaries_and_late_rows(spark):
     assert got[(w0, "B1")]["readings"] == 2 and got[(w0, "B1")]["avg_kwh"] == 2.0
     assert got[(w30, "B1")]["readings"] == 2 and got[(w30, "B1")]["avg_voltage"] == 231.0
     assert got[(w30, "B1")]["window_end"] == dt.datetime(2026, 3, 1, 0, 1, 0)
+
+
+def test_window_updates_equal_complete_result(spark, sf001):
+    src = tempfile.mkdtemp(prefix="topic-")
+    table = spark.read.parquet(f"{sf001}/traffic_readings.parquet")
+    table.repartition(5).write.mode("overwrite").parquet(f"{src}/in")
+    out = tempfile.mkdtemp(prefix="windows-")
+    stream = WN.event_time(read_folder_stream(spark, f"{src}/in", SCHEMAS["traffic_readings"], 1))
+    q = WN.write_window_updates(WN.traffic_window(stream), f"{out}/view", f"{out}/ckpt", "tw")
+    q.awaitTermination()
+    batches = spark.read.parquet(f"{out}/view").select("_batch").distinct().count()
+    assert batches > 1
+    streamed = WN.present_traffic_window(WN.latest_windows(spark, f"{out}/view", ["zone_id"]))
+    batch = WN.present_traffic_window(WN.traffic_window(WN.event_time(table)))
+    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0

@@ -59,17 +59,18 @@ FROM energy_readings
 """
 
 
-def _run_window(spark, data_dir, table, build, name):
+def _run_window(spark, data_dir, table, build, name, key):
     root = scratch_path(spark, "live")
     agg = build(WN.event_time(read_table_stream(spark, data_dir, table)))
-    q = WN.write_snapshots(agg, f"{root}/view", f"{root}/_checkpoint", name)
+    q = WN.write_window_updates(agg, f"{root}/view", f"{root}/_checkpoint", name)
     q.awaitTermination()
-    return spark.read.parquet(f"{root}/view")
+    return WN.latest_windows(spark, f"{root}/view", [key])
 
 
 def live_energy_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """30-second tumbling windows per building over the energy stream."""
-    agg = _run_window(spark, data_dir, "energy_readings", WN.energy_window, "live_energy_window")
+    agg = _run_window(spark, data_dir, "energy_readings", WN.energy_window, "live_energy_window",
+                      "building_id")
     return WN.present_energy_window(agg).orderBy(
         F.col("window_start").desc(), F.col("avg_kwh").desc_nulls_last(),
         F.col("building_id").asc())
@@ -98,7 +99,7 @@ ORDER BY window_start DESC, avg_kwh DESC NULLS LAST, building_id
 def live_traffic_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """30-second tumbling windows per zone over the traffic stream."""
     agg = _run_window(spark, data_dir, "traffic_readings", WN.traffic_window,
-                      "live_traffic_window")
+                      "live_traffic_window", "zone_id")
     return WN.present_traffic_window(agg).orderBy(
         F.col("window_start").desc(), F.col("zone_id").asc())
 

@@ -63,6 +63,36 @@ def present_traffic_window(agg: DataFrame) -> DataFrame:
         "zone_id", "avg_vehicles", "avg_speed", "max_vehicles")
 
 
+def write_window_updates(agg: DataFrame, path: str, checkpoint: str, name: str,
+                         available_now: bool = True, interval: str = "15 seconds"
+                         ) -> StreamingQuery:
+    """Append, per trigger, only the windows that changed, tagged with the batch id.
+
+    In update mode each micro-batch carries just the windows its rows touched,
+    so a trigger costs what its new data costs rather than rewriting every
+    window.  Writing is idempotent per batch (the batch's folder is replaced on
+    a retry), and ``latest_windows`` reads the newest version of each window.
+    """
+    def publish(batch: DataFrame, epoch: int) -> None:
+        (batch.withColumn("_batch", F.lit(epoch).cast("bigint"))
+         .write.mode("overwrite").parquet(f"{path}/batch={epoch}"))
+
+    writer = (agg.writeStream.outputMode("update").foreachBatch(publish)
+              .option("checkpointLocation", checkpoint).queryName(name))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
+        processingTime=interval)
+    return writer.start()
+
+
+def latest_windows(spark, path: str, keys: list[str]) -> DataFrame:
+    """The newest version of every (window, key) written by ``write_window_updates``."""
+    versions = spark.read.option("basePath", path).parquet(f"{path}/batch=*")
+    payload = [c for c in versions.columns if c not in keys + ["window", "_batch", "batch"]]
+    latest = versions.groupBy("window", *keys).agg(
+        F.max_by(F.struct(*payload), F.col("_batch")).alias("_row"))
+    return latest.select("window", *keys, "_row.*")
+
+
 def write_snapshots(agg: DataFrame, path: str, checkpoint: str, name: str,
                     available_now: bool = True, interval: str = "15 seconds") -> StreamingQuery:
     """Keep the complete windowed result in a Parquet folder, rewritten each trigger.
