@@ -11,7 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 def write_folder(df: DataFrame, path: str, partition_by: list[str] | None = None,
                  mode: str = "overwrite") -> None:
-    writer = df.write.mode(mode).format("parquet")
+    """Write Parquet; a partitioned write is first rebalanced on its partition
+    columns, so each folder gets a few files of the advisory size instead of
+    one file per task, and a large partition is split rather than funnelled."""
+    writer = (df.hint("rebalance", *partition_by) if partition_by else df).write
+    writer = writer.mode(mode).format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)

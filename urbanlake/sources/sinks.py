@@ -26,7 +26,8 @@ def overwrite_table(df: DataFrame, name: str, path: str | None = None,
     if len(parts) == 2:
         ensure_database(spark, parts[0])
         full = f"{parts[0]}.{table}"
-    writer = df.write.mode("overwrite").format("parquet")
+    source = df.hint("rebalance", *partition_by) if partition_by else df
+    writer = source.write.mode("overwrite").format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if path:
