@@ -26,3 +26,10 @@ CASES = [
 def test_matches_sql(spark, data_root, query, sql, ordered, folder):
     data_dir = f"{data_root}/{folder}"
     assert_matches(query(spark, data_dir), sql, data_dir, ordered=ordered)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_building_changes_match_sql(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
+    assert_matches(W.building_changes_by_snapshot(spark, data_dir),
+                   W.BUILDING_CHANGES_BY_SNAPSHOT_SQL, data_dir, ordered=True)

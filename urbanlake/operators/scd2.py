@@ -151,3 +151,29 @@ def apply_snapshot(dim: DataFrame | None, snapshot: DataFrame,
     for p in parts:
         out = p.select(*cols).unionByName(out)
     return out
+
+
+def snapshot_changes(snapshots: DataFrame, tracked: tuple[str, ...] = HISTORY_TRACKED
+                     ) -> DataFrame:
+    """What each register snapshot did to the history: buildings new, changed
+    (a new version), unchanged, and skipped for conflicting rows."""
+    cleaned = (clean_strings(snapshots).where(F.col("building_id").isNotNull())
+               .select("snapshot_date", *ATTRIBUTES).distinct())
+    conflicts = (cleaned.groupBy("snapshot_date", "building_id").agg(F.count(F.lit(1)).alias("_n"))
+                 .where(F.col("_n") > 1).groupBy("snapshot_date")
+                 .agg(F.count(F.lit(1)).alias("skipped_buildings")))
+    rows = clean_snapshots(snapshots)
+    per_key = Window.partitionBy("building_id").orderBy("snapshot_date")
+    first = F.lag("snapshot_date").over(per_key).isNull()
+    changed = null_safe_differs([F.col(c) for c in tracked],
+                                [F.lag(c).over(per_key) for c in tracked])
+    kind = F.when(first, "new").when(changed, "changed").otherwise("unchanged")
+    counts = (rows.withColumn("_kind", kind).groupBy("snapshot_date")
+              .agg(F.count_if(F.col("_kind") == "new").alias("new_buildings"),
+                   F.count_if(F.col("_kind") == "changed").alias("changed_buildings"),
+                   F.count_if(F.col("_kind") == "unchanged").alias("unchanged_buildings")))
+    dates = cleaned.select("snapshot_date").distinct()
+    return (dates.join(counts, "snapshot_date", "left").join(conflicts, "snapshot_date", "left")
+            .fillna(0, ["new_buildings", "changed_buildings", "unchanged_buildings",
+                        "skipped_buildings"])
+            .orderBy("snapshot_date"))

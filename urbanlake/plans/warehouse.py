@@ -358,3 +358,40 @@ SELECT b.building_type, count(*) AS readings,
 FROM f JOIN b USING (building_sk)
 GROUP BY b.building_type ORDER BY readings DESC, building_type ASC NULLS LAST
 """
+
+
+def building_changes_by_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per register snapshot: buildings new, changed, unchanged and skipped by the history load."""
+    return scd2.snapshot_changes(read_table(spark, data_dir, "building_snapshots"))
+
+
+BUILDING_CHANGES_BY_SNAPSHOT_SQL = f"""
+WITH c AS (
+  SELECT DISTINCT snapshot_date, {_clean('building_id')} AS building_id,
+         {_clean('building_name')} AS building_name, {_clean('zone_id')} AS zone_id,
+         {_clean('building_type')} AS building_type, {_clean('owner_name')} AS owner_name,
+         {_clean('address')} AS address, lat, lon, {_clean('status')} AS status
+  FROM building_snapshots),
+c2 AS (SELECT * FROM c WHERE building_id IS NOT NULL),
+cnt AS (SELECT snapshot_date, building_id, count(*) AS n FROM c2 GROUP BY 1, 2),
+one AS (SELECT c2.* FROM c2 JOIN cnt USING (snapshot_date, building_id) WHERE n = 1),
+k AS (
+  SELECT snapshot_date,
+         CASE WHEN lag(snapshot_date) OVER w IS NULL THEN 'new'
+              WHEN building_name IS DISTINCT FROM lag(building_name) OVER w
+                OR zone_id IS DISTINCT FROM lag(zone_id) OVER w
+                OR status IS DISTINCT FROM lag(status) OVER w THEN 'changed'
+              ELSE 'unchanged' END AS kind
+  FROM one WINDOW w AS (PARTITION BY building_id ORDER BY snapshot_date)),
+d AS (SELECT DISTINCT snapshot_date FROM c2)
+SELECT d.snapshot_date,
+       (SELECT count(*) FROM k WHERE k.snapshot_date = d.snapshot_date AND kind = 'new')
+         AS new_buildings,
+       (SELECT count(*) FROM k WHERE k.snapshot_date = d.snapshot_date AND kind = 'changed')
+         AS changed_buildings,
+       (SELECT count(*) FROM k WHERE k.snapshot_date = d.snapshot_date AND kind = 'unchanged')
+         AS unchanged_buildings,
+       (SELECT count(*) FROM cnt WHERE cnt.snapshot_date = d.snapshot_date AND n > 1)
+         AS skipped_buildings
+FROM d ORDER BY d.snapshot_date
+"""
