@@ -37,3 +37,18 @@ CASES = [
 def test_matches_sql(spark, data_root, query, sql, ordered, folder):
     data_dir = f"{data_root}/{folder}"
     assert_matches(query(spark, data_dir), sql, data_dir, ordered=ordered)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_validation_statuses_add_up_and_match_orders(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
+    labels = RT.transaction_validation(spark, data_dir).cache()
+    tx = spark.read.parquet(f"{data_dir}/transactions.parquet")
+    full = tx.where(tx.source_file.startswith("transactions_")).count()
+    counts = {r["status"]: r["count"] for r in labels.groupBy("status").count().collect()}
+    assert sum(counts.values()) == full
+    assert set(counts) <= {"accepted", "duplicate", "unknown_product", "bad_field"}
+    accepted = labels.where("status = 'accepted'").select("transaction_id")
+    orders = RT.full_load(spark, data_dir).select("transaction_id")
+    assert accepted.count() == orders.count() == accepted.distinct().count()
+    assert accepted.exceptAll(orders).count() == 0
