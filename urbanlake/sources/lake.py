@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def write_folder(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                 mode: str = "overwrite") -> None:
+                 mode: str = "errorifexists") -> None:
     """Write Parquet; a partitioned write is first rebalanced on its partition
     columns, so each folder gets a few files of the advisory size instead of
     one file per task, and a large partition is split rather than funnelled."""
@@ -27,6 +27,7 @@ def read_folder(spark: SparkSession, path: str, columns: list[str] | None = None
 
 
 def materialize(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` to ``path`` and return the written table in the same column order."""
+    """Write ``df`` to a new folder ``path`` and return the written rows in the
+    same column order.  An existing folder is never replaced."""
     write_folder(df, path, partition_by)
     return read_folder(df.sparkSession, path, df.columns)

@@ -18,7 +18,11 @@ def ensure_database(spark: SparkSession, database: str) -> None:
 
 def overwrite_table(df: DataFrame, name: str, path: str | None = None,
                     partition_by: list[str] | None = None) -> str:
-    """Full refresh of a catalog table ``[database.]name``; returns its full name."""
+    """Full refresh of a catalog table ``[database.]name``; returns its full name.
+
+    Replacing the table's rows is the purpose of this call; ``path`` should be
+    the table's own folder.
+    """
     spark = df.sparkSession
     parts = name.split(".")
     table = normalise_table_name(parts[-1])
@@ -41,11 +45,12 @@ def append_table(df: DataFrame, name: str) -> None:
     df.write.mode("append").format("parquet").saveAsTable(name)
 
 
-def export_csv(df: DataFrame, path: str) -> None:
-    """CSV part files with a header row."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+def export_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """CSV part files with a header row; an existing folder is left alone unless
+    ``mode`` says otherwise."""
+    df.write.mode(mode).option("header", True).csv(path)
 
 
-def export_json(df: DataFrame, path: str) -> None:
-    """JSON Lines part files."""
-    df.write.mode("overwrite").json(path)
+def export_json(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """JSON Lines part files; an existing folder is left alone unless ``mode`` says otherwise."""
+    df.write.mode(mode).json(path)
