@@ -158,3 +158,15 @@ def test_lake_fallback(spark, tmp_path):
 
     got = read_lake_or_fallback(spark, str(tmp_path / "missing"), lambda: spark.range(3))
     assert got.count() == 3
+
+
+def test_format_measure_and_age(spark):
+    from urbanlake.functions.numbers import age_years, format_measure
+
+    df = spark.createDataFrame([(1234.5, 41.26, dt.date(1985, 4, 1))],
+                               "money double, years double, dob date")
+    row = df.select(format_measure("money", "money").alias("m"),
+                    format_measure("years", "years").alias("y"),
+                    age_years("dob", F.lit("2026-04-01").cast("date")).alias("a")).collect()[0]
+    assert row["m"] == "$1,234.50" and row["y"] == "41.3 years"
+    assert abs(row["a"] - 14975 / 365.25) < 1e-12

@@ -80,3 +80,21 @@ def test_window_updates_equal_complete_result(spark, sf001):
     streamed = WN.present_traffic_window(WN.latest_windows(spark, f"{out}/view", ["zone_id"]))
     batch = WN.present_traffic_window(WN.traffic_window(WN.event_time(table)))
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
+def test_one_topic_failing_does_not_stop_the_others(spark, sf001):
+    from urbanlake.streaming.ingest import ingest_topics
+
+    def broken():
+        raise RuntimeError("made-up failure to start")
+
+    out = tempfile.mkdtemp(prefix="lake-")
+    queries = ingest_topics({"traffic": lambda: read_table_stream(spark, sf001, "traffic_readings"),
+                             "waste": broken}, out)
+    assert set(queries) == {"traffic"}
+    for q in queries.values():
+        q.awaitTermination()
+    landed = spark.read.parquet(f"{out}/traffic")
+    assert landed.count() == spark.read.parquet(f"{sf001}/traffic_readings.parquet").count()
+    assert {"congestion_level", "is_rush_hour", "processing_time", "ingestion_date"} <= set(
+        landed.columns)
