@@ -18,16 +18,37 @@ BROADCAST_ROW_LIMIT = 2_000_000
 OPEN_END = "9999-12-31 00:00:00"
 
 
+# Row counts of freshly built dimensions, by plan, so that several lookups into
+# the same dimension check its size once.
+_row_counts: dict[int, int] = {}
+
+
+def remember_row_counts(dims: list[DataFrame]) -> None:
+    """Count several DataFrames in one job and keep the counts for size checks."""
+    if not dims:
+        return
+    parts = [df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(i).alias("i"), "n")
+             for i, df in enumerate(dims)]
+    stacked = parts[0]
+    for p in parts[1:]:
+        stacked = stacked.unionByName(p)
+    for row in stacked.collect():
+        _row_counts[dims[row["i"]].semanticHash()] = row["n"]
+
+
 def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Broadcast hint for a dimension whose row count is at most ``max_rows``."""
-    return F.broadcast(dim) if dim.limit(max_rows + 1).count() <= max_rows else dim
+    n = _row_counts.get(dim.semanticHash())
+    if n is None:
+        n = dim.limit(max_rows + 1).count()
+    return F.broadcast(dim) if n <= max_rows else dim
 
 
 def lookup_inner(fact: DataFrame, dim: DataFrame, key: str, sk: str,
                  dim_key: str | None = None) -> DataFrame:
     """Swap a business key for a surrogate key; unmatched and NULL keys drop."""
-    side = dim.select(F.col(dim_key or key).alias(key), sk)
-    return fact.join(bounded_broadcast(side), key, "inner")
+    side = bounded_broadcast(dim).select(F.col(dim_key or key).alias(key), sk)
+    return fact.join(side, key, "inner")
 
 
 def lookup_unique(fact: DataFrame, dim: DataFrame, key: str, sk: str,
@@ -48,8 +69,8 @@ def lookup_all(fact: DataFrame, dim: DataFrame, key: str) -> DataFrame:
 
 def lookup_current(fact: DataFrame, versions: DataFrame, key: str, sk: str) -> DataFrame:
     """Inner lookup against the current version of a versioned dimension."""
-    current = versions.where(F.col("is_current")).select(key, sk)
-    return fact.join(bounded_broadcast(current), key, "inner")
+    current = bounded_broadcast(versions).where(F.col("is_current")).select(key, sk)
+    return fact.join(current, key, "inner")
 
 
 def lookup_as_of(fact: DataFrame, versions: DataFrame, key: str, sk: str,
@@ -59,12 +80,12 @@ def lookup_as_of(fact: DataFrame, versions: DataFrame, key: str, sk: str,
     Planned as an equi-join on the key with the interval as a residual
     condition, so it never compares all pairs.
     """
-    side = versions.select(F.col(key).alias("_vkey"), sk, "valid_from",
-                           F.coalesce("valid_to", F.lit(OPEN_END).cast("timestamp_ntz"))
-                           .alias("_vto"))
+    side = bounded_broadcast(versions).select(
+        F.col(key).alias("_vkey"), sk, "valid_from",
+        F.coalesce("valid_to", F.lit(OPEN_END).cast("timestamp_ntz")).alias("_vto"))
     cond = ((fact[key] == side["_vkey"]) & (side["valid_from"] <= fact[at])
             & (fact[at] < side["_vto"]))
-    return fact.join(bounded_broadcast(side), cond, "inner").drop("_vkey", "valid_from", "_vto")
+    return fact.join(side, cond, "inner").drop("_vkey", "valid_from", "_vto")
 
 
 def new_keys(source: DataFrame, target: DataFrame, key: str,

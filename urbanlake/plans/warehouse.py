@@ -14,7 +14,7 @@ from urbanlake.functions.text import clean_strings
 from urbanlake.operators import dimensions as D
 from urbanlake.operators import facts as FA
 from urbanlake.operators import scd2
-from urbanlake.operators.lookups import bounded_broadcast
+from urbanlake.operators.lookups import bounded_broadcast, remember_row_counts
 from urbanlake.session import scratch_path
 from urbanlake.sources.lake import materialize
 from urbanlake.sources.tables import read_table
@@ -47,7 +47,9 @@ def load_dimensions(spark: SparkSession, data_dir: str, names: list[str],
             spec = D.CODE_DIMENSIONS[name]
             src = D.dimension_source(spec, city_codes=read_table(spark, data_dir, "city_codes"))
             dims[name] = D.load_insert_only_dim(None, src, spec)
-    return {name: df.cache() for name, df in dims.items()}
+    cached = {name: df.cache() for name, df in dims.items()}
+    remember_row_counts(list(cached.values()))
+    return cached
 
 
 def fact_with_dimensions(spark: SparkSession, data_dir: str, name: str,
@@ -309,7 +311,7 @@ def traffic_by_zone_name(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def star_traffic_by_zone_name(facts: DataFrame, zones: DataFrame) -> DataFrame:
-    names = bounded_broadcast(zones.select("zone_sk", "zone_name"))
+    names = bounded_broadcast(zones).select("zone_sk", "zone_name")
     return (facts.join(names, "zone_sk")
             .groupBy("zone_name")
             .agg(F.count(F.lit(1)).alias("total_readings"),
@@ -339,7 +341,7 @@ def energy_by_building_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def star_energy_by_building_type(facts: DataFrame, buildings: DataFrame) -> DataFrame:
-    types = bounded_broadcast(buildings.select("building_sk", "building_type"))
+    types = bounded_broadcast(buildings).select("building_sk", "building_type")
     return (facts.join(types, "building_sk")
             .groupBy("building_type")
             .agg(F.count(F.lit(1)).alias("readings"),
