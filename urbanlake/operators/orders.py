@@ -57,10 +57,16 @@ def _catalog(products: DataFrame) -> DataFrame:
                                              F.col("price").alias("_price")))
 
 
+# Columns a valid line carries into the per-id choice and the pricing.
+_LINE_COLUMNS = ["_tx_id", "_customer_id", "_product_id", "_quantity", "_ts", "transaction_date",
+                 "branch", "source_file", "line_no", "_product_name", "_price"]
+
+
 def valid_lines(tx: DataFrame, products: DataFrame) -> DataFrame:
-    """Parsed lines whose fields parse and whose product is in the catalogue."""
-    return parse_transactions(tx).where(~F.col("bad_field")).join(
-        _catalog(products), "_product_id", "inner")
+    """Parsed lines whose fields parse and whose product is in the catalogue,
+    reduced to the columns that choosing and pricing need."""
+    return (parse_transactions(tx).where(~F.col("bad_field"))
+            .join(_catalog(products), "_product_id", "inner").select(*_LINE_COLUMNS))
 
 
 def pick_per_id(lines: DataFrame, keep: str = "first",
