@@ -80,3 +80,26 @@ def test_export_round_trip_and_record_reader(spark, tmp_path):
 
 def test_table_names_are_normalised():
     assert normalise_table_name("Energy Readings-2026") == "energy_readings_2026"
+
+
+def test_orders_from_csv_files(spark, tmp_path):
+    from decimal import Decimal
+
+    from urbanlake.operators.orders import load_orders
+
+    # Made-up transaction files, catalogue and customers.
+    head = "transaction_id,customer_id,product_id,quantity,transaction_date,branch\n"
+    _write(tmp_path / "transactions_01_2.csv",
+           head + "7,1,1,2,2026-03-01 10:00:00,Riverside\n8,1,1,two,2026-03-01 10:00:00,North\n")
+    _write(tmp_path / "transactions_01_10.csv",
+           "quantity,branch,transaction_id,customer_id,product_id,transaction_date\n"
+           "5,Hillcrest,7,2,1,2026-03-02 09:00:00\n")
+    tx = read_csv_files(spark, str(tmp_path / "transactions_*.csv"), TX).withColumn(
+        "file_modified", F.lit(None).cast("timestamp_ntz"))
+    products = spark.createDataFrame([(1, "Tea", 27.15)], "id long, name string, price double")
+    customers = spark.createDataFrame([(2, "Sam", "Li", "x")],
+                                      "id long, first_name string, last_name string, "
+                                      "address string")
+    orders = [tuple(r) for r in load_orders(tx, products, customers).collect()]
+    assert orders == [(7, 1, 5, "Tea", Decimal("6448.13"), "Sam Li", "2026-03-02 09:00:00",
+                       "Hillcrest", 20260302)]
