@@ -96,7 +96,8 @@ def apply_snapshot(dim: DataFrame | None, snapshot: DataFrame,
 
     Returns the new dimension: closed history unchanged, current versions
     either kept or closed, and new versions for new or changed buildings.
-    Raises ValueError when the snapshot is older than a current version.
+    Raises ValueError when the snapshot is older than a version start or end
+    already in the dimension.
     """
     rows = clean_snapshots(snapshot)
     snap_date = rows.agg(F.max("snapshot_date")).collect()[0][0]
@@ -110,7 +111,7 @@ def apply_snapshot(dim: DataFrame | None, snapshot: DataFrame,
         current = None
         start = 1
     else:
-        newest = dim.agg(F.max("valid_from")).collect()[0][0]
+        newest = dim.agg(F.greatest(F.max("valid_from"), F.max("valid_to"))).collect()[0][0]
         if newest is not None and f"{newest:%Y-%m-%d}" > f"{snap_date:%Y-%m-%d}":
             raise ValueError(f"snapshot {snap_date} is older than the current versions")
         history = dim.where(~F.col("is_current"))
@@ -127,7 +128,8 @@ def apply_snapshot(dim: DataFrame | None, snapshot: DataFrame,
         diff = null_safe_differs([F.col(c) for c in tracked], [F.col(f"_c_{c}") for c in tracked])
         is_new = F.col("_c_building_id").isNull()
         is_changed = F.col("_c_building_id").isNotNull() & F.col("building_id").isNotNull() & diff
-        keep = joined.where(F.col("_c_building_id").isNotNull() & ~F.coalesce(is_changed, F.lit(False)))
+        unchanged = ~F.coalesce(is_changed, F.lit(False))
+        keep = joined.where(F.col("_c_building_id").isNotNull() & unchanged)
         kept = keep.select(*[F.col(f"_c_{c}").alias(c) for c in cols])
         closing = joined.where(is_changed)
         closed_cols = {c: F.col(f"_c_{c}") for c in cols}
