@@ -149,3 +149,19 @@ def test_as_of_lookup_edges(spark):
     kept = sorted((r["call_id"], r["building_sk"]) for r in
                   lookup_unique(calls, versions, "building_id", "building_sk").collect())
     assert kept == [("c1", 2), ("c2", 2), ("c3", None), ("c4", None), ("c5", 2)]
+
+
+def test_detect_changes_and_time_grid(spark):
+    from urbanlake.operators.lookups import detect_changes
+    from urbanlake.operators.quality import time_grid
+
+    current = spark.createDataFrame([("B1", "A", None), ("B2", "B", "x")],
+                                    "id string, name string, status string")
+    source = spark.createDataFrame([("B1", "A", None), ("B2", "B", None), ("B3", "C", "y")],
+                                   "id string, name string, status string")
+    got = {r["id"]: r["change"] for r in
+           detect_changes(source, current, "id", ["name", "status"]).collect()}
+    assert got == {"B1": "unchanged", "B2": "changed", "B3": "new"}
+    grid = time_grid(spark.createDataFrame([("M1",), ("M2",)], "m string"), "m",
+                     "2026-03-01 00:00:00", "2026-03-01 23:00:00")
+    assert grid.count() == 48 and grid.select("m").distinct().count() == 2

@@ -102,3 +102,15 @@ def null_safe_differs(left: list[Column], right: list[Column]) -> Column:
         part = ~a.eqNullSafe(b)
         cond = part if cond is None else cond | part
     return cond if cond is not None else F.lit(False)
+
+
+def detect_changes(source: DataFrame, current: DataFrame, key: str,
+                   tracked: list[str] | tuple[str, ...]) -> DataFrame:
+    """Label each source row ``new``, ``changed`` or ``unchanged`` against the
+    current rows, comparing the tracked columns null-safely."""
+    cur = current.select(F.col(key).alias("_ck"), *[F.col(c).alias(f"_c_{c}") for c in tracked])
+    joined = source.join(cur, source[key] == cur["_ck"], "left")
+    differs = null_safe_differs([F.col(c) for c in tracked], [F.col(f"_c_{c}") for c in tracked])
+    change = (F.when(F.col("_ck").isNull(), "new").when(differs, "changed")
+              .otherwise("unchanged"))
+    return joined.withColumn("change", change).drop("_ck", *[f"_c_{c}" for c in tracked])

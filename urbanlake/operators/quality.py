@@ -95,6 +95,18 @@ def catalog_inventory(spark: SparkSession, tables: list[str], database: str | No
             .orderBy("table_name", "ordinal"))
 
 
+def time_grid(entities: DataFrame, key: str, start: str, end: str, step: str = "1 hour",
+              name: str = "slot_start") -> DataFrame:
+    """Every entity with every time slot from start to end inclusive.
+
+    The slots are generated per entity with ``explode(sequence(...))``, so the
+    grid is built where the entities already are, with no cross join.
+    """
+    spine = F.sequence(F.lit(start).cast("timestamp_ntz"), F.lit(end).cast("timestamp_ntz"),
+                       F.expr(f"INTERVAL {step}"))
+    return entities.select(F.col(key), F.explode(spine).alias(name))
+
+
 def hourly_coverage(meters: DataFrame, readings: DataFrame, first_hour: str, last_hour: str,
                     device_col: str = "device_id", ts: Column | None = None) -> DataFrame:
     """Every meter crossed with every hour, with its reading count (0 when silent).
@@ -107,10 +119,8 @@ def hourly_coverage(meters: DataFrame, readings: DataFrame, first_hour: str, las
     counts = (readings.select(F.col(device_col).alias("device_id"), hour.alias("hour_start"))
               .where(F.col("hour_start").isNotNull() & F.col("device_id").isNotNull())
               .groupBy("device_id", "hour_start").agg(F.count(F.lit(1)).alias("readings")))
-    spine = F.sequence(F.lit(first_hour).cast("timestamp_ntz"),
-                       F.lit(last_hour).cast("timestamp_ntz"), F.expr("INTERVAL 1 HOUR"))
-    grid = meters.select(F.col(device_col).alias("device_id"),
-                         F.explode(spine).alias("hour_start"))
+    grid = time_grid(meters.select(F.col(device_col).alias("device_id")), "device_id",
+                     first_hour, last_hour, "1 hour", "hour_start")
     return (grid.join(counts, ["device_id", "hour_start"], "left")
             .select("device_id", "hour_start",
                     F.coalesce("readings", F.lit(0)).cast("bigint").alias("readings")))

@@ -21,7 +21,7 @@ from pyspark.sql.window import Window
 
 from urbanlake.functions.text import clean_strings
 from urbanlake.operators.keys import consecutive_keys
-from urbanlake.operators.lookups import null_safe_differs
+from urbanlake.operators.lookups import detect_changes, null_safe_differs
 
 # Start of the first version of every building.
 INITIAL_VALID_FROM = "1900-01-01 00:00:00"
@@ -123,24 +123,16 @@ def apply_snapshot(dim: DataFrame | None, snapshot: DataFrame,
         opened = src.withColumn("valid_from", F.lit(INITIAL_VALID_FROM).cast("timestamp_ntz"))
         kept = closed = None
     else:
-        cur = current.select(*[F.col(c).alias(f"_c_{c}") for c in cols])
-        joined = cur.join(src, cur["_c_building_id"] == src["building_id"], "full_outer")
-        diff = null_safe_differs([F.col(c) for c in tracked], [F.col(f"_c_{c}") for c in tracked])
-        is_new = F.col("_c_building_id").isNull()
-        is_changed = F.col("_c_building_id").isNotNull() & F.col("building_id").isNotNull() & diff
-        unchanged = ~F.coalesce(is_changed, F.lit(False))
-        keep = joined.where(F.col("_c_building_id").isNotNull() & unchanged)
-        kept = keep.select(*[F.col(f"_c_{c}").alias(c) for c in cols])
-        closing = joined.where(is_changed)
-        closed_cols = {c: F.col(f"_c_{c}") for c in cols}
-        closed_cols["valid_to"] = as_of
-        closed_cols["is_current"] = F.lit(False)
+        labelled = detect_changes(src, current, "building_id", tracked)
+        changed = labelled.where(F.col("change") == "changed").select("building_id")
+        kept = current.join(changed, "building_id", "left_anti")
+        closing = {"valid_to": as_of, "is_current": F.lit(False)}
         if stamp_entry_date:
-            closed_cols["entry_date_key"] = F.lit(stamp)
-        closed = closing.select(*[closed_cols[c].alias(c) for c in cols])
-        opened = joined.where(is_new | is_changed).select(
+            closing["entry_date_key"] = F.lit(stamp)
+        closed = current.join(changed, "building_id", "left_semi").withColumns(closing)
+        opened = labelled.where(F.col("change") != "unchanged").select(
             *ATTRIBUTES,
-            F.when(is_new, F.lit(INITIAL_VALID_FROM).cast("timestamp_ntz"))
+            F.when(F.col("change") == "new", F.lit(INITIAL_VALID_FROM).cast("timestamp_ntz"))
             .otherwise(as_of).alias("valid_from"))
     opened = opened.withColumns({"valid_to": F.lit(None).cast("timestamp_ntz"),
                                  "is_current": F.lit(True)})
