@@ -53,6 +53,7 @@ def test_matches_sql(spark, data_root, query, sql, ordered, folder):
 ADDED = [
     (SR.topic_delivery_quality, SR.TOPIC_DELIVERY_QUALITY_SQL),
     (SR.energy_hourly_consumption, SR.ENERGY_HOURLY_CONSUMPTION_SQL),
+    (SR.energy_readings_deduplicated, SR.ENERGY_READINGS_DEDUPLICATED_SQL),
 ]
 
 

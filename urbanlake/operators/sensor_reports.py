@@ -279,3 +279,23 @@ def energy_hourly(readings: DataFrame) -> DataFrame:
                  F.round(F.sum(kwh), 4).cast("double").alias("total_kwh"),
                  F.round(F.avg(kwh), 4).cast("double").alias("avg_kwh"))
             .orderBy("building_id", "hour_start"))
+
+
+def deduplicate_messages(readings: DataFrame) -> DataFrame:
+    """One row per distinct decoded message, keeping its earliest delivery.
+
+    A redelivered copy repeats every message field with a new offset and a
+    later arrival.  Messages whose fields all failed to decode cannot be told
+    apart and are kept as they are.  The choice is a grouped ``min_by``, so a
+    message delivered any number of times is reduced inside each task first.
+    """
+    from urbanlake.operators.dedupe import dedupe_by_key
+
+    fields = [c for c in readings.columns if c not in HEAD]
+    all_null = None
+    for c in fields:
+        part = F.col(c).isNull()
+        all_null = part if all_null is None else all_null & part
+    decoded = readings.where(~all_null)
+    first = dedupe_by_key(decoded, fields, ["kafka_ts", "kafka_partition", "kafka_offset"])
+    return first.select(*readings.columns).unionByName(readings.where(all_null))

@@ -389,3 +389,27 @@ WHERE quality_flag = 'GOOD' AND building_id IS NOT NULL
   AND try_strptime(ts, '%Y-%m-%dT%H:%M:%S') IS NOT NULL
 GROUP BY 1, 2 ORDER BY 1, 2
 """
+
+
+def energy_readings_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Energy messages with redelivered copies removed (earliest delivery kept)."""
+    return R.deduplicate_messages(_energy(spark, data_dir))
+
+
+def _dedup_sql(table: str) -> str:
+    fields = _message_fields(table)
+    cols = ", ".join(fields)
+    all_null = " AND ".join(f"{c} IS NULL" for c in fields)
+    head = "kafka_partition, kafka_offset, kafka_ts"
+    return f"""
+WITH r AS (
+  SELECT *, row_number() OVER (PARTITION BY {cols}
+                               ORDER BY kafka_ts, kafka_partition, kafka_offset) AS rn
+  FROM {table} WHERE NOT ({all_null}))
+SELECT {head}, {cols} FROM r WHERE rn = 1
+UNION ALL
+SELECT {head}, {cols} FROM {table} WHERE {all_null}
+"""
+
+
+ENERGY_READINGS_DEDUPLICATED_SQL = _dedup_sql("energy_readings")
