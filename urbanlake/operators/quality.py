@@ -34,16 +34,21 @@ def check_primary_key(df: DataFrame, table_name: str, key: str) -> DataFrame:
     return repeated.unionByName(nulls)
 
 
+def reference_keys(valid: DataFrame) -> DataFrame:
+    """The distinct non-NULL values of a one-column DataFrame, as column ``_ref``."""
+    return valid.select(F.col(valid.columns[0]).alias("_ref")).where(
+        F.col("_ref").isNotNull()).distinct()
+
+
 def orphan_references(df: DataFrame, table_name: str, column: str,
-                      valid: DataFrame) -> DataFrame:
-    """Cleaned reference values with no match in ``valid`` (one column), with row counts.
+                      keys: DataFrame) -> DataFrame:
+    """Cleaned reference values with no match in ``keys`` (from ``reference_keys``),
+    with row counts.
 
-    NULL references pass.  The valid key set is deduplicated and broadcast
-    after a size check; the readings are pre-aggregated per value before the
-    anti join, so a hot value is one row by then.
+    NULL references pass.  The key set is broadcast after a size check; the
+    readings are pre-aggregated per value before the anti join, so a hot value
+    is one row by then.
     """
-    keys = valid.select(F.col(valid.columns[0]).alias("_ref")).where(
-        F.col("_ref").isNotNull()).distinct()
     values = (df.select(clean_text(column).alias("_ref")).where(F.col("_ref").isNotNull())
               .groupBy("_ref").agg(F.count(F.lit(1)).alias("rows")))
     return (values.join(bounded_broadcast(keys), "_ref", "left_anti")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from urbanlake.functions.text import clean_text
 from urbanlake.operators import quality as Q
+from urbanlake.operators.lookups import remember_row_counts
 from urbanlake.schemas import SOURCE_TABLES, TOPIC_TABLES
 from urbanlake.sources.tables import read_table
 
@@ -50,12 +51,18 @@ def foreign_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     def t(name):
         return read_table(spark, data_dir, name)
 
-    buildings = t("building_snapshots").select(clean_text("building_id"))
-    devices = t("devices").select(clean_text("device_id"))
-    zones = _codes(spark, data_dir, "zone")
-    routes = _codes(spark, data_dir, "route")
-    trucks = _codes(spark, data_dir, "truck")
-    events = _codes(spark, data_dir, "event_type")
+    key_sets = {
+        "buildings": t("building_snapshots").select(clean_text("building_id")),
+        "devices": t("devices").select(clean_text("device_id")),
+        "zones": _codes(spark, data_dir, "zone"),
+        "routes": _codes(spark, data_dir, "route"),
+        "trucks": _codes(spark, data_dir, "truck"),
+        "events": _codes(spark, data_dir, "event_type"),
+    }
+    keys = {name: Q.reference_keys(df).cache() for name, df in key_sets.items()}
+    remember_row_counts(list(keys.values()))
+    buildings, devices, zones = keys["buildings"], keys["devices"], keys["zones"]
+    routes, trucks, events = keys["routes"], keys["trucks"], keys["events"]
     checks = [
         ("energy_readings", "building_id", buildings), ("energy_readings", "device_id", devices),
         ("traffic_readings", "zone_id", zones), ("traffic_readings", "device_id", devices),
