@@ -42,3 +42,24 @@ def test_star_load_keeps_every_reading(spark, data_root):
     for fact, table in sources.items():
         assert report[fact]["record_count"] == spark.read.parquet(
             f"{data_dir}/{table}.parquet").count()
+
+
+def test_star_load_stops_at_the_first_failed_step(spark, data_root, tmp_path):
+    from urbanlake.schemas import SOURCE_TABLES
+
+    folder = tmp_path / "tables"
+    for name in SOURCE_TABLES:
+        if name != "city_codes":
+            spark.read.parquet(f"{data_root}/sf0.001/{name}.parquet").write.parquet(
+                str(folder / f"{name}.parquet"))
+    report = J.run_star_load(spark, str(folder), str(tmp_path / "star")).collect()
+    assert [r["status"] for r in report] == ["success"] * 3 + ["failed: AnalysisException"]
+    assert report[-1]["table_name"] == "zones"
+
+
+def test_star_load_append_doubles_the_facts(spark, data_root, tmp_path):
+    data_dir = f"{data_root}/sf0.001"
+    J.run_star_load(spark, data_dir, str(tmp_path / "a"))
+    once = spark.table("star.fact_traffic").count()
+    J.run_star_load(spark, data_dir, str(tmp_path / "a"), mode="append")
+    assert spark.table("star.fact_traffic").count() == 2 * once

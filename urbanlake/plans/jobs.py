@@ -145,11 +145,11 @@ def run_star_load(spark: SparkSession, data_dir: str, root: str,
     """
     rows: list[tuple[str, str, int, str]] = []
     steps = []
-    devices = read_table(spark, data_dir, "devices")
-    codes = read_table(spark, data_dir, "city_codes")
-    readings = {t: clean_strings(read_table(spark, data_dir, t)) for t in READING_TABLES}
     dims: dict[str, DataFrame] = {}
 
+    def reading(table: str) -> DataFrame:
+        return clean_strings(read_table(spark, data_dir, table))
+
     def dim_step(name: str, build) -> None:
         dims[name] = build()
         table = "dim_calendar" if name == "calendar" else (
@@ -159,20 +159,23 @@ def run_star_load(spark: SparkSession, data_dir: str, root: str,
         rows.append(("dimension", table, dims[name].count(), "success"))
 
     steps.append(("calendar", lambda: dim_step(
-        "calendar", lambda: D.calendar_from_readings(list(readings.values())))))
+        "calendar", lambda: D.calendar_from_readings([reading(t) for t in READING_TABLES]))))
     steps.append(("buildings", lambda: dim_step(
         "buildings", lambda: scd2.scd2_history(
             read_table(spark, data_dir, "building_snapshots"),
             tracked=scd2.OWNERSHIP_TRACKED, stamp_entry_date=True))))
     steps.append(("devices", lambda: dim_step("devices", lambda: D.load_insert_only_dim(
-        None, D.dimension_source(D.DEVICE_DIMENSION, devices=devices), D.DEVICE_DIMENSION))))
+        None, D.dimension_source(D.DEVICE_DIMENSION,
+                                 devices=read_table(spark, data_dir, "devices")),
+        D.DEVICE_DIMENSION))))
     for name, spec in D.CODE_DIMENSIONS.items():
         steps.append((name, lambda n=name, s=spec: dim_step(n, lambda: D.load_insert_only_dim(
-            None, D.dimension_source(s, city_codes=codes), s))))
+            None, D.dimension_source(s, city_codes=read_table(spark, data_dir, "city_codes")),
+            s))))
 
     def fact_step(fact_name: str) -> None:
         spec = FA.FACTS[fact_name]
-        fact = FA.build_fact_keep_unmatched(readings[spec.source], dims, spec, entry_date_key)
+        fact = FA.build_fact_keep_unmatched(reading(spec.source), dims, spec, entry_date_key)
         full = f"star.{spec.table}"
         if mode == "append" and spark.catalog.tableExists(full):
             append_table(fact, full)
