@@ -63,3 +63,17 @@ def test_star_load_append_doubles_the_facts(spark, data_root, tmp_path):
     once = spark.table("star.fact_traffic").count()
     J.run_star_load(spark, data_dir, str(tmp_path / "a"), mode="append")
     assert spark.table("star.fact_traffic").count() == 2 * once
+
+
+def test_replication_continues_past_a_failed_table(spark, data_root, tmp_path):
+    source = J.FolderSource(spark, f"{data_root}/sf0.001",
+                            ["devices", "no_such_table", "Shop-Customers"])
+    report = {r["source_table"]: r for r in
+              J.replicate_database(spark, source, "replica_test", str(tmp_path)).collect()}
+    assert report["devices"]["status"] == "success" and report["devices"]["record_count"] > 0
+    assert report["no_such_table"]["status"] == "failed"
+    assert report["no_such_table"]["record_count"] == 0
+    assert report["Shop-Customers"]["target_table"] == "shop_customers"
+    only = J.replicate_database(spark, source, "replica_test", str(tmp_path / "b"),
+                                only=["DEVICES"]).collect()
+    assert [r["source_table"] for r in only] == ["devices"]
