@@ -77,3 +77,20 @@ def test_replication_continues_past_a_failed_table(spark, data_root, tmp_path):
     only = J.replicate_database(spark, source, "replica_test", str(tmp_path / "b"),
                                 only=["DEVICES"]).collect()
     assert [r["source_table"] for r in only] == ["devices"]
+
+
+def test_streams_and_unified_models_on_empty_topics(spark, data_root, tmp_path):
+    from urbanlake.plans import models as PM
+    from urbanlake.plans import streams as ST
+    from urbanlake.schemas import READING_TABLES
+
+    folder = tmp_path / "empty"
+    for name in READING_TABLES:
+        spark.read.parquet(f"{data_root}/sf0.001/{name}.parquet").limit(0).write.parquet(
+            str(folder / f"{name}.parquet"))
+    assert ST.live_energy_window(spark, str(folder)).count() == 0
+    assert ST.live_traffic_window(spark, str(folder)).count() == 0
+    counts = {r["topic"]: r["record_count"] for r in
+              ST.lake_stream_ingest(spark, str(folder)).collect()}
+    assert counts == {"energy": 0, "traffic": 0, "bus_gps": 0, "waste": 0, "emergency": 0}
+    assert PM.unified_domain_models(spark, str(folder)).count() == 0

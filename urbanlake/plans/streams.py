@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from urbanlake.operators.quality import table_row_counts
 from urbanlake.schemas import TOPIC_TABLES
 from urbanlake.session import scratch_path
+from urbanlake.sources.tables import read_lake_or_fallback
 from urbanlake.streaming import windows as WN
 from urbanlake.streaming.enrich import live_status
 from urbanlake.streaming.ingest import ingest_topics
@@ -27,7 +28,9 @@ def lake_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     queries = ingest_topics(sources, root)
     for q in queries.values():
         q.awaitTermination()
-    landed = {topic: spark.read.parquet(f"{root}/{topic}") for topic in queries}
+    landed = {topic: read_lake_or_fallback(spark, f"{root}/{topic}",
+                                           lambda: spark.range(0).select())
+              for topic in queries}
     counts = table_row_counts(landed)
     return counts.select(F.col("table_name").alias("topic"), "record_count")
 
@@ -64,7 +67,9 @@ def _run_window(spark, data_dir, table, build, name, key):
     agg = build(WN.event_time(read_table_stream(spark, data_dir, table)))
     q = WN.write_window_updates(agg, f"{root}/view", f"{root}/_checkpoint", name)
     q.awaitTermination()
-    return WN.latest_windows(spark, f"{root}/view", [key])
+    return read_lake_or_fallback(
+        spark, f"{root}/view", lambda: spark.createDataFrame([], agg.schema),
+        reader=lambda: WN.latest_windows(spark, f"{root}/view", [key]))
 
 
 def live_energy_window(spark: SparkSession, data_dir: str) -> DataFrame:

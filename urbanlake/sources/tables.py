@@ -33,16 +33,18 @@ def preview(df: DataFrame, columns: list[str], n: int = 20,
     return (picked.orderBy(*order) if order else picked).limit(n)
 
 
-def read_lake_or_fallback(spark: SparkSession, path: str, fallback, treat_empty_as_missing=False
-                          ) -> DataFrame:
-    """Scan a landed Parquet folder, or call ``fallback()`` when the folder is
-    missing (or, on request, empty).  Other errors propagate."""
+def read_lake_or_fallback(spark: SparkSession, path: str, fallback,
+                          treat_empty_as_missing: bool = False, reader=None) -> DataFrame:
+    """Scan a landed Parquet folder (or call ``reader()``), or call ``fallback()``
+    when the folder is missing or holds no data files (or, on request, no rows).
+    Other errors propagate."""
     from pyspark.errors import AnalysisException
 
     try:
-        df = spark.read.parquet(path)
+        df = reader() if reader else spark.read.parquet(path)
     except AnalysisException as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
+        missing = exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+        if not missing and "Unable to infer schema" not in str(exc):
             raise
         return fallback()
     if treat_empty_as_missing and df.isEmpty():
