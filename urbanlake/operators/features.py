@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from urbanlake.functions.bands import band, flag, priority_rank
 from urbanlake.functions.time import day_of_week, day_period, hour_in, hour_of, minute_of
-from urbanlake.streaming.enrich import RUSH_HOURS
+from urbanlake.streaming.enrich import PEAK_HOURS, RUSH_HOURS
 
 # Quality flags of energy readings fit for training.
 GOOD_FLAGS = ("GOOD",)
@@ -49,7 +49,7 @@ def energy_features(df: DataFrame, good_flags: tuple[str, ...] = GOOD_FLAGS) ->
         "hour": hour,
         "minute": minute_of("time_key"),
         "day_of_week": dow,
-        "is_peak_hour": hour_in(hour, (8, 18)),
+        "is_peak_hour": hour_in(hour, *PEAK_HOURS),
         "is_evening_peak": hour_in(hour, *EVENING_PEAK),
         "is_night": hour_in(hour, *NIGHT_ENERGY),
         "is_weekend": _weekend(dow),
