@@ -21,7 +21,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from urbanlake.llm import spans
@@ -30,22 +30,21 @@ from urbanlake.llm.tables import corpus_table, stored
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-TARGET_RECALL = 0.999
+TARGET_RECALL = 0.99
 SKETCH = 64
-#: Tokens sampled at each further split, on average.
-TOKENS_A_SPLIT = 2.0
-MAX_SPLITS = 8
-BUCKET_ROWS = 1000
+MAX_SPLITS = 4
+BUCKET_ROWS = 4096
 COMPARED_SETS = 256
 
 
 def runs_needed(similarity: float, recall: float) -> int:
-    """Runs after which a pair at the threshold has met in a small bucket, however
-    often its buckets were split: survival solves p = 1 - exp(-tokens * similarity * p)."""
-    survival = 1.0
-    for _ in range(200):
-        survival = 1 - math.exp(-TOKENS_A_SPLIT * similarity * survival)
-    return math.ceil(math.log(1 - recall) / math.log(1 - similarity * survival))
+    """Runs after which a pair at the threshold has met with the target recall, even if
+    its bucket was split each time.  A split samples ``1 / similarity`` tokens, so such a
+    pair stays together in one bucket on average, and a dense group hardly multiplies."""
+    together = 1.0
+    for _ in range(MAX_SPLITS):
+        together = 1 - math.exp(-together)
+    return math.ceil(math.log(1 - recall) / math.log(1 - similarity * together))
 
 
 def _multipliers(count: int, seed: int) -> np.ndarray:
@@ -103,13 +102,13 @@ def _minima(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.uint16).reshape(-1, SKETCH)
 
 
-def _next_buckets(bucket: F.Column, sketch: F.Column) -> F.Column:
-    """Split a bucket: the keys of a document's buckets one level down."""
+def _next_buckets(bucket: Column, sketch: Column, tokens: float) -> Column:
+    """Split a bucket by sampled tokens: a document's buckets one level down."""
     def split(buckets: pa.Array, sketches: pa.Array) -> pa.Array:
         keys = buckets.to_numpy(zero_copy_only=False).view(np.uint64)
         place = np.arange(SKETCH, dtype=np.uint64)
         token = spans.mix(keys[:, None] + place * np.uint64(0x9E3779B97F4A7C15))
-        chosen = token < np.uint64(TOKENS_A_SPLIT / SKETCH * 2**64)
+        chosen = token < np.uint64(tokens / SKETCH * 2**64)
         below = spans.mix(token + _minima(sketches))
         return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(chosen.sum(1))]), pa.int32()),
                                         pa.array(spans.to_signed(below[chosen])))
@@ -117,7 +116,7 @@ def _next_buckets(bucket: F.Column, sketch: F.Column) -> F.Column:
     return F.arrow_udf(split, "array<long>")(bucket, sketch)
 
 
-def small_buckets(classes: DataFrame) -> DataFrame:
+def small_buckets(classes: DataFrame, tokens: float) -> DataFrame:
     """``(bucket, same, sketch)``: documents dealt out by sampled tokens, run by run and
     split by split.  Buckets still large after the last split keep all their rows."""
     level = classes.select("same", F.explode("runs").alias("bucket"))
@@ -131,7 +130,7 @@ def small_buckets(classes: DataFrame) -> DataFrame:
             break
         found.append(level.where(F.col("size") <= BUCKET_ROWS).select("bucket", "same"))
         level = (large.join(classes.select("same", "sketch"), "same")
-                 .select("same", F.explode(_next_buckets(F.col("bucket"), F.col("sketch"))).alias("bucket")))
+                 .select("same", F.explode(_next_buckets(F.col("bucket"), F.col("sketch"), tokens)).alias("bucket")))
     return reduce(DataFrame.unionByName, found).join(classes.select("same", "sketch"), "same")
 
 
@@ -223,7 +222,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     classes = stored(sketches.groupBy("same").agg(F.min("id").alias("least"), F.count("*").alias("copies"),
                                                   F.first("runs").alias("runs"), F.first("sketch").alias("sketch")), "jaccard-classes")
     least = math.floor(SKETCH * similarity - 4 * math.sqrt(SKETCH * similarity * (1 - similarity)))
-    links = links_within(small_buckets(classes), "bucket", "same", BUCKET_ROWS, lambda table: _alike_sketches(table, least))
+    links = links_within(small_buckets(classes, 1 / similarity), "bucket", "same", BUCKET_ROWS, lambda table: _alike_sketches(table, least))
     groups = components(links, "jaccard-candidates").select(F.col("key").alias("same"), "root")
     chosen = groups.join(classes.select("same", "copies", "least"), "same")
     texts = docs.join(chosen.select(F.col("least").alias("id")).distinct(), "id", "left_semi")
