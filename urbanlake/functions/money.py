@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from urbanlake.functions.time import parse_local_time
+
 # Default exchange rate from US dollars to Egyptian pounds when none is given.
 DEFAULT_USD_TO_EGP = 47.5
 
 _INTEGER_TEXT = r"^[ \t]*[+-]?[0-9]+[ \t]*$"
-DATETIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
 def _c(col: Column | str) -> Column:
@@ -24,7 +25,7 @@ def parse_integer(text: Column | str) -> Column:
 
 def parse_datetime(text: Column | str) -> Column:
     """A real date-time written yyyy-MM-dd HH:mm:ss, else NULL."""
-    return F.try_to_timestamp(_c(text), F.lit(DATETIME_FORMAT)).cast("timestamp_ntz")
+    return parse_local_time(text, " ")
 
 
 def exact_decimal(value: Column | str, scale: int = 10) -> Column:

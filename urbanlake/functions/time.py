@@ -15,6 +15,15 @@ def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+def parse_local_time(text: Column | str, separator: str = "T") -> Column:
+    """A real time written ``yyyy-MM-ddTHH:mm:ss``, without a zone, else NULL.
+
+    It never passes through the session's time zone, so hours that clocks skip stay.
+    """
+    form = f"^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}{separator}[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}$"
+    return F.when(_c(text).rlike(form), _c(text).try_cast("timestamp_ntz"))
+
+
 def date_key(ts: Column | str) -> Column:
     """The date of a timestamp as the integer yyyyMMdd."""
     return F.date_format(_c(ts), "yyyyMMdd").cast("int")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from urbanlake.functions.numbers import percent
-from urbanlake.functions.time import day_period, hour_in, hour_of
+from urbanlake.functions.time import day_period, hour_in, hour_of, parse_local_time
 from urbanlake.operators.features import BUS_PERIOD_CUTS, usable_rows
 from urbanlake.streaming.enrich import RUSH_HOURS
 
@@ -246,9 +246,8 @@ def delivery_quality(readings: DataFrame, topic: str) -> DataFrame:
     copies are found with a distinct count over the message fields.
     """
     fields = [c for c in readings.columns if c not in HEAD]
-    event = F.try_to_timestamp(F.col("ts"), F.lit("yyyy-MM-dd'T'HH:mm:ss"))
-    lag_hours = (F.unix_micros(F.col("kafka_ts").cast("timestamp"))
-                 - F.unix_micros(event.cast("timestamp"))) / F.lit(3_600_000_000)
+    lag = (F.col("kafka_ts") - parse_local_time("ts")).cast("interval second")
+    lag_hours = (lag.cast("decimal(20,6)") * 1_000_000).cast("bigint") / F.lit(3_600_000_000)
     all_null = None
     for c in fields:
         part = F.col(c).isNull()
@@ -270,8 +269,7 @@ def delivery_quality(readings: DataFrame, topic: str) -> DataFrame:
 def energy_hourly(readings: DataFrame) -> DataFrame:
     """Per building and event hour: good readings, total and mean kWh (exact, 4 places)."""
     good = usable_rows(readings, "energy").where(F.col("building_id").isNotNull())
-    hour = F.date_trunc("hour", F.try_to_timestamp(
-        F.col("ts"), F.lit("yyyy-MM-dd'T'HH:mm:ss"))).cast("timestamp_ntz")
+    hour = F.window(parse_local_time("ts"), "1 hour")["start"]
     kwh = F.col("kwh").cast("string").cast("decimal(28,10)")
     return (good.withColumn("hour_start", hour).where(F.col("hour_start").isNotNull())
             .groupBy("building_id", "hour_start")

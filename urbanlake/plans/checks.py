@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from urbanlake.functions.text import clean_text
+from urbanlake.functions.time import parse_local_time
 from urbanlake.operators import quality as Q
-from urbanlake.operators.lookups import remember_row_counts
 from urbanlake.schemas import SOURCE_TABLES, TOPIC_TABLES
+from urbanlake.session import scratch_path
+from urbanlake.sources.lake import materialize
 from urbanlake.sources.tables import read_table
 
 # Columns meant to be unique in the registers and call records.
@@ -59,8 +61,9 @@ def foreign_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
         "trucks": _codes(spark, data_dir, "truck"),
         "events": _codes(spark, data_dir, "event_type"),
     }
-    keys = {name: Q.reference_keys(df).cache() for name, df in key_sets.items()}
-    remember_row_counts(list(keys.values()))
+    root = scratch_path(spark, "reference-keys")
+    keys = {name: materialize(Q.reference_keys(df), f"{root}/{name}")
+            for name, df in key_sets.items()}
     buildings, devices, zones = keys["buildings"], keys["devices"], keys["zones"]
     routes, trucks, events = keys["routes"], keys["trucks"], keys["events"]
     checks = [
@@ -151,7 +154,7 @@ def meter_hour_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     devices = read_table(spark, data_dir, "devices")
     meters = devices.where(F.col("device_type") != "traffic_sensor").select("device_id")
     readings = read_table(spark, data_dir, "energy_readings")
-    ts = F.try_to_timestamp(F.col("ts"), F.lit("yyyy-MM-dd'T'HH:mm:ss"))
+    ts = parse_local_time("ts")
     return Q.hourly_coverage(meters, readings, READING_FIRST_HOUR, READING_LAST_HOUR, ts=ts)
 
 

@@ -14,7 +14,7 @@ from urbanlake.functions.text import clean_strings
 from urbanlake.operators import dimensions as D
 from urbanlake.operators import facts as FA
 from urbanlake.operators import scd2
-from urbanlake.operators.lookups import bounded_broadcast, remember_row_counts
+from urbanlake.operators.lookups import bounded_broadcast
 from urbanlake.session import scratch_path
 from urbanlake.sources.lake import materialize
 from urbanlake.sources.tables import read_table
@@ -31,7 +31,7 @@ def silver(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 def load_dimensions(spark: SparkSession, data_dir: str, names: list[str],
                     calendar_tables: list[str] | None = None) -> dict[str, DataFrame]:
-    """Build the named dimensions from empty, materialised once each."""
+    """Build the named dimensions from empty, each written once and read back."""
     dims: dict[str, DataFrame] = {}
     for name in names:
         if name == "calendar":
@@ -47,9 +47,8 @@ def load_dimensions(spark: SparkSession, data_dir: str, names: list[str],
             spec = D.CODE_DIMENSIONS[name]
             src = D.dimension_source(spec, city_codes=read_table(spark, data_dir, "city_codes"))
             dims[name] = D.load_insert_only_dim(None, src, spec)
-    cached = {name: df.cache() for name, df in dims.items()}
-    remember_row_counts(list(cached.values()))
-    return cached
+    root = scratch_path(spark, "gold")
+    return {name: materialize(df, f"{root}/dim_{name}") for name, df in dims.items()}
 
 
 def fact_with_dimensions(spark: SparkSession, data_dir: str, name: str,
@@ -70,10 +69,7 @@ def _fact(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Surrogate keys of the five insert-only dimensions, loaded from empty."""
     names = ["devices", "zones", "bus_routes", "trucks", "event_types"]
-    dims = load_dimensions(spark, data_dir, names)
-    root = scratch_path(spark, "gold")
-    written = {n: materialize(df, f"{root}/{D.DIMENSIONS[n].table}") for n, df in dims.items()}
-    return D.dimension_keys(written)
+    return D.dimension_keys(load_dimensions(spark, data_dir, names))
 
 
 _T = "' ' || chr(9)"

@@ -28,6 +28,7 @@ def read_folder(spark: SparkSession, path: str, columns: list[str] | None = None
 
 def materialize(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` to a new folder ``path`` and return the written rows in the
-    same column order.  An existing folder is never replaced."""
+    same column order, also when there are none.  An existing folder is never
+    replaced."""
     write_folder(df, path, partition_by)
-    return read_folder(df.sparkSession, path, df.columns)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)

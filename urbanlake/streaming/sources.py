@@ -39,12 +39,13 @@ def read_topic_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
 
 def read_table_stream(spark: SparkSession, data_dir: str, table: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files of a landed table, oldest first."""
-    reader = (spark.readStream.schema(SCHEMAS[table])
-              .option("pathGlobFilter", f"{table}.parquet"))
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(data_dir)
+    """Stream a landed table, oldest files first.
+
+    The table is one Parquet file or a folder of them.  A stream takes a single file
+    only from a pattern, so the path is written as one that matches the table alone.
+    """
+    return read_folder_stream(spark, f"{data_dir.rstrip('/')}/{table}.parque[t]",
+                              SCHEMAS[table], max_files_per_trigger)
 
 
 def read_folder_stream(spark: SparkSession, folder: str, schema: StructType,

@@ -15,14 +15,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from urbanlake.functions.numbers import mean_rounded
+from urbanlake.functions.time import parse_local_time
 
 DEFAULT_WINDOW = "30 seconds"
 
 
 def event_time(df: DataFrame, column: str = "ts") -> DataFrame:
     """Add ``event_time`` parsed from the ISO text (NULL when it does not parse)."""
-    return df.withColumn("event_time", F.try_to_timestamp(
-        F.col(column), F.lit("yyyy-MM-dd'T'HH:mm:ss")).cast("timestamp_ntz"))
+    return df.withColumn("event_time", parse_local_time(column))
 
 
 def _windowed(df: DataFrame, key: str, time_col: str, size: str,
