@@ -45,9 +45,11 @@ def word_features(texts: spans.Texts) -> tuple[np.ndarray, np.ndarray]:
 
 def telling_features(features: np.ndarray, bounds: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     """Marks the features that occur in a larger share of toxic than of other texts."""
-    owner = np.repeat(np.arange(len(toxic)), np.diff(bounds) * FEATURES)
-    seen = np.unique(owner * (1 << FEATURE_BITS) + features.ravel())
-    owner, seen = np.divmod(seen, 1 << FEATURE_BITS)
+    pairs = np.repeat(np.arange(len(toxic)) << FEATURE_BITS, np.diff(bounds) * FEATURES)
+    pairs |= features.ravel()
+    pairs.sort()
+    pairs = pairs[np.append(True, pairs[1:] != pairs[:-1])] if len(pairs) else pairs
+    owner, seen = pairs >> FEATURE_BITS, pairs & ((1 << FEATURE_BITS) - 1)
     bad = np.bincount(seen[toxic[owner]], minlength=1 << FEATURE_BITS)
     good = np.bincount(seen[~toxic[owner]], minlength=1 << FEATURE_BITS)
     return (bad >= LEAST_TEXTS) & (bad * max((~toxic).sum(), 1) > TELLING_RATE * (good + 0.5) * max(toxic.sum(), 1))
@@ -145,7 +147,7 @@ def fit_severity(docs: DataFrame, labels: DataFrame, max_docs: int = TRAINING_DO
               .mapInArrow(featurize, "id string, toxic boolean, features array<int>").toArrow().sort_by("id"))
     lists = sample.column("features").combine_chunks()
     lists = pa.concat_arrays(lists.chunks) if isinstance(lists, pa.ChunkedArray) else lists
-    features = lists.flatten().to_numpy(zero_copy_only=False).astype(np.int64).reshape(-1, FEATURES)
+    features = lists.flatten().to_numpy(zero_copy_only=False).reshape(-1, FEATURES)
     bounds = np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy(zero_copy_only=False) // FEATURES)]).astype(np.int64)
     toxic = np.array(sample.column("toxic").to_pylist(), bool)
     tells = telling_features(features, bounds, toxic)
