@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from urbanlake.operators import dimensions as D
@@ -124,6 +125,16 @@ def test_older_snapshot_is_rejected(spark):
     raise AssertionError("an older snapshot must be rejected")
 
 
+def test_older_snapshot_is_rejected_after_a_first_load(spark):
+    dim = scd2.apply_snapshot(None, spark.createDataFrame([_snap(38, "B1")], SNAP))
+    older = spark.createDataFrame([_snap(25, "B1", name="Z")], SNAP)
+    newer = spark.createDataFrame([_snap(48, "B1", name="Z")], SNAP)
+    loaded = dt.date(2026, 3, 10)
+    with pytest.raises(ValueError):
+        scd2.apply_snapshot(dim, older, last_applied=loaded)
+    assert scd2.apply_snapshot(dim, newer, last_applied=loaded).count() == 2
+
+
 def test_ownership_entry_dates(spark):
     rows = [_snap(25, "B1"), _snap(38, "B1", zone="Z9"), _snap(48, "B1", owner="N/A")]
     hist = scd2.scd2_history(spark.createDataFrame(rows, SNAP), scd2.OWNERSHIP_TRACKED, True)

@@ -15,6 +15,8 @@ give the same table.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -91,18 +93,23 @@ def scd2_history(snapshots: DataFrame, tracked: tuple[str, ...] = HISTORY_TRACKE
 
 def apply_snapshot(dim: DataFrame | None, snapshot: DataFrame,
                    tracked: tuple[str, ...] = HISTORY_TRACKED,
-                   stamp_entry_date: bool = False) -> DataFrame:
+                   stamp_entry_date: bool = False,
+                   last_applied: dt.date | None = None) -> DataFrame:
     """Apply one register snapshot (all rows share one snapshot_date) to a dimension.
 
     Returns the new dimension: closed history unchanged, current versions
     either kept or closed, and new versions for new or changed buildings.
-    Raises ValueError when the snapshot is older than a version start or end
-    already in the dimension.
+    Raises ValueError when the snapshot is older than ``last_applied``, the date
+    of the snapshot applied before, or than a version start or end already in the
+    dimension.  First versions start in 1900, so only ``last_applied`` can tell
+    after a load that closed no version.
     """
     rows = clean_snapshots(snapshot)
     snap_date = rows.agg(F.max("snapshot_date")).collect()[0][0]
     if snap_date is None:
         return dim
+    if last_applied is not None and snap_date < last_applied:
+        raise ValueError(f"snapshot {snap_date} is older than the last one, {last_applied}")
     as_of = F.lit(f"{snap_date:%Y-%m-%d} 00:00:00").cast("timestamp_ntz")
     stamp = int(f"{snap_date:%Y%m%d}")
     cols = VERSION_COLUMNS + (["entry_date_key"] if stamp_entry_date else [])
