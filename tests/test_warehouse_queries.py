@@ -3,10 +3,13 @@
 import pytest
 
 from tests.oracle import assert_matches
+from urbanlake.plans import jobs
 from urbanlake.plans import warehouse as W
 
 CASES = [
     (W.dimension_keys, W.DIMENSION_KEYS_SQL, False),
+    (W.calendar_dimension, W.CALENDAR_DIMENSION_SQL, False),
+    (jobs.silver_deduplicated_readings, jobs.SILVER_DEDUPLICATED_READINGS_SQL, False),
     (W.buildings_scd2_history, W.BUILDINGS_SCD2_HISTORY_SQL, False),
     (W.buildings_scd2_ownership, W.BUILDINGS_SCD2_OWNERSHIP_SQL, False),
     (W.fact_traffic_load, W.FACT_TRAFFIC_LOAD_SQL, False),

@@ -279,21 +279,25 @@ def energy_hourly(readings: DataFrame) -> DataFrame:
             .orderBy("building_id", "hour_start"))
 
 
-def deduplicate_messages(readings: DataFrame) -> DataFrame:
+def deduplicate_messages(readings: DataFrame, copies: str | None = None) -> DataFrame:
     """One row per distinct decoded message, keeping its earliest delivery.
 
     A redelivered copy repeats every message field with a new offset and a
     later arrival.  Messages whose fields all failed to decode cannot be told
-    apart and are kept as they are.  The choice is a grouped ``min_by``, so a
+    apart and are kept as they are.  The choice is a grouped minimum, so a
     message delivered any number of times is reduced inside each task first.
+    ``copies`` names an added column with the deliveries that each row stands for.
     """
-    from urbanlake.operators.dedupe import dedupe_by_key
-
     fields = [c for c in readings.columns if c not in HEAD]
     all_null = None
     for c in fields:
         part = F.col(c).isNull()
         all_null = part if all_null is None else all_null & part
     decoded = readings.where(~all_null)
-    first = dedupe_by_key(decoded, fields, ["kafka_ts", "kafka_partition", "kafka_offset"])
-    return first.select(*readings.columns).unionByName(readings.where(all_null))
+    count = copies or "_copies"
+    first = decoded.groupBy(*fields).agg(
+        F.min(F.struct("kafka_ts", "kafka_partition", "kafka_offset")).alias("_first"),
+        F.count(F.lit(1)).alias(count)).select(*fields, "_first.*", count)
+    kept = readings.columns + ([copies] if copies else [])
+    undecoded = readings.where(all_null).withColumn(count, F.lit(1).cast("bigint"))
+    return first.select(*kept).unionByName(undecoded.select(*kept))

@@ -11,6 +11,7 @@ import logging
 import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,8 @@ from urbanlake.functions.text import clean_strings
 from urbanlake.operators import dimensions as D
 from urbanlake.operators import facts as FA
 from urbanlake.operators import scd2
-from urbanlake.schemas import READING_TABLES, SOURCE_TABLES
+from urbanlake.operators.sensor_reports import HEAD, deduplicate_messages
+from urbanlake.schemas import READING_TABLES, SCHEMAS, SOURCE_TABLES
 from urbanlake.session import scratch_path
 from urbanlake.sources.jdbc import DEFAULT_TABLE_LISTING, read_jdbc
 from urbanlake.sources.sinks import append_table, normalise_table_name, overwrite_table
@@ -136,6 +138,40 @@ def warehouse_medallion_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.select("layer", "table_name", "record_count")
 
 
+def silver_deduplicated_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver traffic, bus, bin and emergency tables without redelivered copies.
+
+    Each message's earliest delivery stays; the result names it and counts the
+    deliveries it stands for.
+    """
+    stamp = F.lit(LOAD_AS_OF).cast("timestamp_ntz")
+    names = {source: f"{name}_deduplicated" for source, name in BRONZE_READINGS.items()
+             if source != "energy_readings"}
+    tables = {name: clean_strings(deduplicate_messages(read_table(spark, data_dir, source), "copies"))
+              .withColumn("dwh_create_date", stamp) for source, name in names.items()}
+    _write_layer(spark, "silver", tables, scratch_path(spark, "deduplicated"), LoadReport([]))
+    return reduce(DataFrame.unionByName, (
+        spark.table(f"silver.{name}").select(F.lit(source).alias("table_name"), *HEAD, "copies")
+        for source, name in names.items()))
+
+
+def _deliveries_sql(table: str) -> str:
+    fields = [c for c in SCHEMAS[table].names if c not in HEAD]
+    undecoded = " AND ".join(f"{c} IS NULL" for c in fields)
+    head = ", ".join(HEAD)
+    return f"""
+SELECT '{table}' AS table_name, {head}, copies FROM (
+  SELECT {head}, count(*) OVER (PARTITION BY {', '.join(fields)}) AS copies,
+         row_number() OVER (PARTITION BY {', '.join(fields)}
+                            ORDER BY kafka_ts, kafka_partition, kafka_offset) AS place
+  FROM {table} WHERE NOT ({undecoded})) WHERE place = 1
+UNION ALL SELECT '{table}', {head}, 1 FROM {table} WHERE {undecoded}"""
+
+
+SILVER_DEDUPLICATED_READINGS_SQL = "\nUNION ALL\n".join(
+    _deliveries_sql(t) for t in BRONZE_READINGS if t != "energy_readings")
+
+
 def run_star_load(spark: SparkSession, data_dir: str, root: str,
                   entry_date_key: int = LOAD_DATE_KEY, mode: str = "overwrite") -> DataFrame:
     """Operational tables straight into the star: seven dimensions, then five facts

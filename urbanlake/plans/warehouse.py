@@ -15,6 +15,7 @@ from urbanlake.operators import dimensions as D
 from urbanlake.operators import facts as FA
 from urbanlake.operators import scd2
 from urbanlake.operators.lookups import bounded_broadcast
+from urbanlake.schemas import READING_TABLES
 from urbanlake.session import scratch_path
 from urbanlake.sources.lake import materialize
 from urbanlake.sources.tables import read_table
@@ -97,6 +98,29 @@ FROM keys WHERE business_key IS NOT NULL
 """
 
 
+def calendar_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The calendar in which facts look up their dates: a row per day of the readings."""
+    return load_dimensions(spark, data_dir, ["calendar"], list(READING_TABLES))["calendar"]
+
+
+_READING_DATES_SQL = " UNION ALL ".join(
+    f"SELECT try_strptime(CAST(date_key AS VARCHAR), '%Y%m%d') AS d FROM {t} "
+    "WHERE date_key BETWEEN 10000101 AND 99991231" for t in READING_TABLES)
+
+CALENDAR_DIMENSION_SQL = f"""
+WITH days AS (
+  SELECT CAST(unnest(generate_series(min(d), max(d), INTERVAL 1 DAY)) AS DATE) AS date
+  FROM ({_READING_DATES_SQL}))
+SELECT CAST(strftime(date, '%Y%m%d') AS INTEGER) AS date_sk,
+       CAST(strftime(date, '%Y%m%d') AS INTEGER) AS date_key, date,
+       CAST(day(date) AS INTEGER) AS day, CAST(month(date) AS INTEGER) AS month,
+       monthname(date) AS month_name, CAST(year(date) AS INTEGER) AS year,
+       dayname(date) AS week_day, CAST(week(date) AS INTEGER) AS week_number,
+       isodow(date) IN (5, 6) AS is_weekend
+FROM days
+"""
+
+
 def buildings_scd2_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type-2 building history versioned on name, zone and status."""
     dim = scd2.scd2_history(read_table(spark, data_dir, "building_snapshots"))
