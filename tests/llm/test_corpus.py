@@ -68,6 +68,32 @@ def test_repeated_lines_go_and_first_ones_stay(spark):
     assert line_dedup.drop_repeated_lines(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("n", [10, 20, 50])
+def test_lines_at_the_least_similarity_meet(n):
+    rng = np.random.default_rng(n)
+    first = rng.integers(0, 1 << 62, (1000, n)).astype(np.uint64)
+    second = first.copy()
+    for line in second:
+        line[rng.choice(n, n // 5, replace=False)] = rng.integers(0, 1 << 62, n // 5)
+    words, bounds = np.concatenate([first, second]).ravel(), np.arange(2001) * n
+    keys = line_dedup.sampled_keys(words, bounds, words % np.uint64(2) == 0)
+    hashes = line_dedup.sim_hashes(words, bounds)
+    near = np.bitwise_count(hashes[:1000] ^ hashes[1000:]).sum(1) <= line_dedup.HASH_DISTANCE
+    assert ((keys[:1000] == keys[1000:]).any(1) & near).mean() >= 0.9
+
+
+def test_slightly_changed_lines_go(spark):
+    rng = random.Random(6)
+    lines = [["".join(rng.choices("abcdefgh", k=rng.randrange(3, 9))) for _ in range(20)] for _ in range(200)]
+    copies = [line[:] for line in lines]
+    for copy in copies:
+        for k in rng.sample(range(20), 2):
+            copy[k] = "changed"
+    docs = spark.createDataFrame([(i, " ".join(line)) for i, line in enumerate(lines + copies)], "doc_id long, text string")
+    found = {r.doc_id for r in line_dedup.drop_repeated_lines(docs).where("text <> ''").collect()}
+    assert found >= set(range(200)) and len(found) <= 204
+
+
 def test_edit_distances_match_the_full_table():
     def distance(a, b):
         row = list(range(len(b) + 1))

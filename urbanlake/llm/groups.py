@@ -21,16 +21,20 @@ from urbanlake.llm.tables import stored
 CELL, BLOCK = "cell_", "block_"
 
 
-def in_cells(rows: DataFrame, bucket: str, row_key: str, limit: int) -> DataFrame:
+def in_cells(rows: DataFrame, bucket: str, row_key: str, limit: int, details: DataFrame | None = None) -> DataFrame:
     """The rows of buckets with two rows or more, repeated for each cell they meet
     others in, and dealt to tasks by bucket and cell.  A cell has one or two blocks
-    of about ``limit`` rows."""
+    of about ``limit`` rows.  ``details`` has more columns for each ``row_key``, joined
+    only to the rows that meet others."""
     sizes = rows.groupBy(bucket).agg(F.count("*").alias("size_")).where("size_ > 1")
     blocks = F.ceil(F.col("size_") / F.lit(limit)).cast("int")
     own = F.pmod(F.xxhash64(row_key, F.lit(7)), F.col("blocks_")).cast("int")
     meets = F.transform(F.sequence(F.lit(0), F.col("blocks_") - 1),
                         lambda other: F.least(other, BLOCK) * F.col("blocks_") + F.greatest(other, BLOCK))
-    return (rows.join(sizes, bucket).withColumn("blocks_", blocks).withColumn(BLOCK, own)
+    rows = rows.join(sizes, bucket)
+    if details is not None:
+        rows = rows.join(details, row_key)
+    return (rows.withColumn("blocks_", blocks).withColumn(BLOCK, own)
             .withColumn(CELL, F.explode(meets)).drop("size_", "blocks_")
             .repartition(F.col(bucket), F.col(CELL)).sortWithinPartitions(bucket, CELL, row_key))
 
@@ -86,7 +90,8 @@ def link_rows(bounds: np.ndarray, similar: Callable[[np.ndarray, np.ndarray], np
 
 
 def links_within(rows: DataFrame, bucket: str, row_key: str, limit: int,
-                 similar: Callable[[pa.Table], Callable[[np.ndarray, np.ndarray], np.ndarray]]) -> DataFrame:
+                 similar: Callable[[pa.Table], Callable[[np.ndarray, np.ndarray], np.ndarray]],
+                 details: DataFrame | None = None) -> DataFrame:
     """Links ``(a, b)`` of keys that join all similar rows of each bucket.
     ``similar`` gets a table of rows and returns the comparison of its row numbers."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -97,7 +102,7 @@ def links_within(rows: DataFrame, bucket: str, row_key: str, limit: int,
             yield from pa.table({"a": keys.take(root[linked]), "b": keys.take(linked)}).to_batches()
 
     kind = rows.schema[row_key].dataType.simpleString()
-    return in_cells(rows, bucket, row_key, limit).mapInArrow(compare, f"a {kind}, b {kind}")
+    return in_cells(rows, bucket, row_key, limit, details).mapInArrow(compare, f"a {kind}, b {kind}")
 
 
 def components(links: DataFrame, name: str) -> DataFrame:
