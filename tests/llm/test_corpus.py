@@ -110,6 +110,14 @@ def test_edit_distances_match_the_full_table():
     assert line_dedup.edit_distances(left, right, 25).tolist() == [distance(list(a), list(b)) for a, b in pairs]
 
 
+def test_long_lines_with_a_passage_cut_are_similar():
+    line = np.random.default_rng(5).integers(0, 1 << 62, 1000).astype(np.uint64)
+    cut, short = np.delete(line, np.s_[300:400]), np.delete(line, np.s_[300:501])
+    table = pa.table({"words": pa.array([x.tobytes() for x in (line, cut, short, line[::-1])], pa.binary())})
+    similar = line_dedup._similar_lines(table, 0.8)
+    assert similar(np.array([0, 0, 1, 0]), np.array([1, 2, 2, 3])).tolist() == [True, False, True, False]
+
+
 def test_components_join_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(60)] + [(100, i) for i in range(101, 130)] + [(7, 7)]
     found = {r.key: r.root for r in groups.components(spark.createDataFrame(links, "a long, b long"), "test").collect()}
