@@ -1,10 +1,12 @@
 """HTML extraction: the main text of a page by rules over its blocks, in two passes.
 
-The first pass decides the clear cases.  Markup that names its part settles it:
-menus, footers, forms, adverts and comments go, an article's own blocks stay.
-Elsewhere long blocks with many stop words are prose, and blocks full of links are
-not.  The second pass gives each short, undecided block the label of its nearest
-decided neighbour, so a heading follows its paragraphs and a slogan its menu.
+The first pass decides the clear cases.  Menus, footers, forms, adverts and comments
+go by the markup that names them.  Elsewhere long blocks with many stop words are
+prose, and blocks full of links are not.  The second pass gives each short, undecided
+block the label of its nearest decided neighbour, so a heading follows its paragraphs
+and a slogan its menu.  There an ``article`` or ``main`` element is one more sign: if
+all prose is inside, undecided blocks inside stay unless link lists enclose them, and
+those outside go.
 """
 
 from __future__ import annotations
@@ -132,31 +134,35 @@ def blocks_of(page: str) -> list[Block]:
 
 def label(blocks: list[Block]) -> list[bool]:
     """Which blocks are main text."""
-    has_article = any(b.in_article and not b.dropped for b in blocks)
     labels: list[bool | None] = []
     for b in blocks:
         words = b.text.lower().split()
         stops = sum(w.strip(".,;:!?()\"'") in STOP_WORDS for w in words) / len(words)
-        if b.dropped or (has_article and not b.in_article):
+        if b.dropped or b.link_chars > LINK_SHARE * len(b.text):
             labels.append(False)
-        elif has_article:
-            labels.append(True)
-        elif b.link_chars > LINK_SHARE * len(b.text):
-            labels.append(False)
-        elif len(b.text) >= LONG_BLOCK:
+        elif len(b.text) >= LONG_BLOCK and (stops >= PROSE_STOP_SHARE or not b.in_article):
             labels.append(stops >= PROSE_STOP_SHARE)
         else:
             labels.append(None)
     decided = [i for i, known in enumerate(labels) if known is not None]
-    if not decided:
+    has_article = any(b.in_article and known is not False for b, known in zip(blocks, labels)) and not any(
+        known and not b.in_article for b, known in zip(blocks, labels))
+    if not decided and not has_article:
         return [True] * len(blocks)
     final, k = [], 0
     for i, known in enumerate(labels):
         while k + 1 < len(decided) and decided[k + 1] <= i:
             k += 1
         near = decided[max(k - 1, 0):k + 2]
-        nearest = min(near, key=lambda j: (abs(j - i), not labels[j]))
-        final.append(labels[nearest] if known is None else known)
+        if known is not None:
+            final.append(known)
+        elif has_article:
+            before = max((j for j in near if j < i), default=None)
+            after = min((j for j in near if j > i), default=None)
+            enclosed = all(j is not None and blocks[j].in_article and not blocks[j].dropped and not labels[j] for j in (before, after))
+            final.append(blocks[i].in_article and not enclosed)
+        else:
+            final.append(labels[min(near, key=lambda j: (abs(j - i), not labels[j]))])
     return final
 
 
