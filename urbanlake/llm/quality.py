@@ -92,8 +92,9 @@ def judge(text: Column, min_words: int = 50, bands: Sequence[tuple[int, float, f
 
     ``base_failed``: fewer than ``min_words`` words, or more than half of them in
     three-word windows that the text repeats.  Otherwise the text is kept if its
-    compressed share lies in its length's band and at most ``bad_chunk_share`` of
-    its full chunks leave theirs.  A null text counts as empty and fails.
+    compressed share lies in its length's band and the chunks that leave theirs hold
+    at most ``bad_chunk_share`` of its bytes.  The last chunk may be shorter than the
+    others.  A null text counts as empty and fails.
     """
     def verdicts(column: pa.Array) -> pa.Array:
         compressor = zstandard.ZstdCompressor(level=LEVEL)
@@ -104,14 +105,15 @@ def judge(text: Column, min_words: int = 50, bands: Sequence[tuple[int, float, f
             ratios, bad, cuts, kept = [], [], [], []
             for i, fail in enumerate(failed):
                 data = texts.data[texts.offsets[i]:texts.offsets[i + 1]].tobytes()
-                pieces = range(0, len(data) - chunk_bytes + 1, chunk_bytes)
-                wrong = sum(_outside(chunk_bytes, _ratio(compressor, data[p:p + chunk_bytes]), bands) for p in pieces)
                 ratio = _ratio(compressor, data)
+                pieces = [data[p:p + chunk_bytes] for p in range(0, len(data), chunk_bytes)]
+                shares = [_ratio(compressor, piece) for piece in pieces] if len(pieces) > 1 else [ratio] * len(pieces)
+                wrong = [len(piece) for piece, share in zip(pieces, shares) if _outside(len(piece), share, bands)]
                 ratios.append(ratio)
-                bad.append(wrong)
+                bad.append(len(wrong))
                 cuts.append(len(pieces))
                 kept.append(not fail and not _outside(len(data), ratio, bands)
-                            and wrong <= bad_chunk_share * len(pieces))
+                            and sum(wrong) <= bad_chunk_share * len(data))
             columns = [*found.values(), failed, kept, ratios, bad, cuts]
             parts.append(pa.StructArray.from_arrays(
                 [pa.array(c, f.type) for c, f in zip(columns, VERDICT, strict=True)], fields=list(VERDICT)))
