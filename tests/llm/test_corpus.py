@@ -169,6 +169,14 @@ def test_scoring_beats_word_frequencies_on_held_out_texts(spark):
     assert sum(r.score for r in held) > sum(r.base_score for r in held)
 
 
+def test_unseen_words_score_by_their_endings_in_a_small_corpus(spark):
+    rng = random.Random(12)
+    rows = [(i, " ".join(w for k in range(20) for w in (f"c{rng.randrange(9)}", f"x{i}q{k}{rng.choice(['ab', 'cd'])}"))) for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    held = [r for r in hidden_markov.scored(docs, F.col("doc_id") % 5 == 0, states=3).collect() if r.held_out]
+    assert sum(r.score for r in held) > sum(r.base_score for r in held)
+
+
 def test_token_totals_are_additive_and_commit_once(spark, tmp_path):
     def rows(*values):
         return spark.createDataFrame(values, "source string, lang string, tokenizer string, n_tokens long")

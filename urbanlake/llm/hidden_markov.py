@@ -76,11 +76,13 @@ class Lexicon:
     @classmethod
     def of(cls, counts: DataFrame, size: int) -> Lexicon:
         """Gathers at most ``size`` words and a row per ending, however many words there
-        are: those above the step of a logarithmic scale of counts that leaves no more."""
+        are: those above the step of a logarithmic scale of counts that leaves no more.
+        Words seen once are never among them, so that every ending learns from rare words."""
         step = F.floor(16 * F.log2("count"))
-        scale = counts.groupBy(step.alias("step")).agg(F.count("*").alias("words")).toPandas().sort_values("step", ascending=False)
+        repeated = counts.where("count > 1")
+        scale = repeated.groupBy(step.alias("step")).agg(F.count("*").alias("words")).toPandas().sort_values("step", ascending=False)
         chosen = scale["step"][scale["words"].cumsum() <= size].min() if len(scale) else None
-        top = counts.where(step >= (int(chosen) if chosen == chosen and chosen is not None else 1 << 30)).orderBy(F.desc("count"), "word").toPandas()
+        top = repeated.where(step >= (int(chosen) if chosen == chosen and chosen is not None else 1 << 30)).orderBy(F.desc("count"), "word").toPandas()
         ends = counts.groupBy("ending").agg(F.sum("count").alias("tokens"), F.count("*").alias("words")).toPandas()
         totals = np.zeros((2, ENDINGS))
         totals[:, ends["ending"]] = ends["tokens"], ends["words"]
