@@ -55,6 +55,14 @@ def test_similar_documents_match_brute_force(spark, corpus, monkeypatch):
     assert jaccard_join.similar_documents(docs.limit(0)).count() == 0
 
 
+def test_pairs_at_the_threshold_are_missed_once_in_a_thousand():
+    together = 1.0
+    for _ in range(jaccard_join.MAX_SPLITS):
+        together = 1 - math.exp(-together)
+    runs = jaccard_join.runs_needed(jaccard_join.SIMILARITY, jaccard_join.TARGET_RECALL)
+    assert (1 - jaccard_join.SIMILARITY * together) ** runs <= 0.001
+
+
 def test_repeated_lines_go_and_first_ones_stay(spark):
     rng = random.Random(4)
     long = [" ".join(f"{w}padding" for w in sentence(rng, 40)) for _ in range(6)]
