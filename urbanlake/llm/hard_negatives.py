@@ -9,6 +9,8 @@ exact scores.
 
 Anchors are dealt out in groups, and each group meets each bucket in a task of its own, so
 neither side is ever held whole.  Bounds only skip rows that cannot be among the results.
+They skip most rows in a few dimensions or for nearly parallel vectors; in many dimensions
+with low scores, such as 64 with a cosine of 0.3, they skip none, and all are verified.
 
 Teflioudi, Gemulla and Mykytiuk: LEMP, Fast Retrieval of Large Entries in a Matrix Product
 (2015).
