@@ -76,6 +76,23 @@ def test_repeated_lines_go_and_first_ones_stay(spark):
     assert line_dedup.drop_repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_texts_under_one_id_keep_their_own_lines(spark):
+    rows = [(2, "shared line here\nalpha beta gamma\nshared line here"), (2, "delta epsilon zeta\neta theta iota\nkappa lambda my"), (3, "shared line here")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = sorted((r.doc_id, r.text) for r in line_dedup.drop_repeated_lines(docs).collect())
+    assert found == [(2, rows[1][1]), (2, "shared line here\nalpha beta gamma"), (3, "")]
+
+
+def test_lines_that_lack_more_words_than_allowed_are_skipped():
+    rng = np.random.default_rng(3)
+    lines = [rng.integers(0, 40, rng.integers(1, 30)).astype(np.uint64) for _ in range(60)]
+    bags = line_dedup.word_bags(lines, np.array([len(x) for x in lines]))
+    a, b = np.triu_indices(60, 1)
+    distance = line_dedup.edit_distances([lines[k] for k in a], [lines[k] for k in b], 30)
+    spare = line_dedup.spare_words(bags, a, b)
+    assert (spare <= distance).all() and (spare > 0).mean() > 0.9
+
+
 @pytest.mark.parametrize("n", [10, 20, 50])
 def test_lines_at_the_least_similarity_meet(n):
     rng = np.random.default_rng(n)
