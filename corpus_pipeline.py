@@ -24,7 +24,7 @@ def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 def line_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeated lines go, and with them documents that have nothing else."""
-    kept = drop_repeated_lines(docs).where(F.length(F.trim("text")) > 0)
+    kept = drop_repeated_lines(docs).where(F.col("text").rlike(r"\S"))
     return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
