@@ -12,6 +12,7 @@ CASES = [
     (RT.orders_upsert, RT.ORDERS_UPSERT_SQL, False),
     (RT.transaction_validation, RT.TRANSACTION_VALIDATION_SQL, True),
     (RT.duplicate_transaction_report, RT.DUPLICATE_TRANSACTION_REPORT_SQL, False),
+    (RT.customer_order_history, RT.CUSTOMER_ORDER_HISTORY_SQL, False),
     (RT.orders_overview, RT.ORDERS_OVERVIEW_SQL, False),
     (RT.sales_over_time, RT.SALES_OVER_TIME_SQL, True),
     (RT.sales_by_branch, RT.SALES_BY_BRANCH_SQL, True),

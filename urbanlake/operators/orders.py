@@ -75,9 +75,10 @@ def pick_per_id(lines: DataFrame, keep: str = "first",
     return dedupe_by_key(lines, "_tx_id", order or _FILE_ORDER, keep)
 
 
-def price_lines(lines: DataFrame, customers: DataFrame,
-                rate: float = DEFAULT_USD_TO_EGP) -> DataFrame:
-    """Orders columns for chosen lines: product, amount in EGP, customer name, date key."""
+def price_lines(lines: DataFrame, customers: DataFrame, rate: float = DEFAULT_USD_TO_EGP,
+                with_customer_id: bool = False) -> DataFrame:
+    """Orders columns for chosen lines: product, amount in EGP, customer name, date key,
+    and on request the customer's id."""
     names = bounded_broadcast(customers.select(
         F.col("id").alias("_customer_id"),
         F.concat(F.coalesce("first_name", F.lit("")), F.lit(" "),
@@ -93,15 +94,16 @@ def price_lines(lines: DataFrame, customers: DataFrame,
         F.col("transaction_date"),
         F.col("branch"),
         date_key("_ts").alias("transaction_date_key"),
+        *[F.col("_customer_id").alias("customer_id")] * with_customer_id,
     )
 
 
 def load_orders(tx: DataFrame, products: DataFrame, customers: DataFrame,
                 rate: float = DEFAULT_USD_TO_EGP,
-                files: tuple[str, ...] = FULL_LOAD_FILES) -> DataFrame:
+                files: tuple[str, ...] = FULL_LOAD_FILES, with_customer_id: bool = False) -> DataFrame:
     """Full build of the orders table from the full-load files."""
     lines = valid_lines(files_starting_with(tx, files), products)
-    return price_lines(pick_per_id(lines, "first"), customers, rate)
+    return price_lines(pick_per_id(lines, "first"), customers, rate, with_customer_id)
 
 
 def rejected_lines(tx: DataFrame, products: DataFrame,
@@ -157,6 +159,31 @@ def upsert_orders(orders: DataFrame, tx: DataFrame, products: DataFrame,
     return kept.select(*ORDER_COLUMNS).unionByName(changes.select(*ORDER_COLUMNS))
 
 
+def merge_files(orders: DataFrame, tx: DataFrame, products: DataFrame, customers: DataFrame,
+                rate: float = DEFAULT_USD_TO_EGP) -> DataFrame:
+    """Merge any number of files at once, with the result of merging them one by one from
+    the oldest to the newest, ties by name: an id gets its last valid line of the newest
+    file that has one."""
+    aged = tx.withColumn("source_file", F.struct("file_modified", "source_file"))
+    changes = price_lines(pick_per_id(valid_lines(aged, products), "last"), customers, rate)
+    kept = orders.join(changes.select("transaction_id"), "transaction_id", "left_anti")
+    return kept.select(*ORDER_COLUMNS).unionByName(changes.select(*ORDER_COLUMNS))
+
+
+def customer_history(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Orders and spending per customer id, for registered customers and for ids that
+    only orders have.  ``orders`` carry their ``customer_id``."""
+    per_id = orders.groupBy("customer_id").agg(
+        F.count("*").alias("orders"), F.sum("amount").cast("decimal(38,2)").alias("total_spent"),
+        *[f(F.to_timestamp_ntz("transaction_date", F.lit("yyyy-MM-dd HH:mm:ss"))).alias(name)
+          for f, name in ((F.min, "first_order"), (F.max, "last_order"))])
+    name = F.concat(F.coalesce("first_name", F.lit("")), F.lit(" "), F.coalesce("last_name", F.lit("")))
+    registered = customers.where("id is not null").groupBy(F.col("id").alias("customer_id")).agg(F.min(name).alias("_name"))
+    return registered.join(per_id, "customer_id", "full").select(
+        "customer_id", F.coalesce("_name", F.lit("Unknown")).alias("customer_full_name"), F.coalesce("orders", F.lit(0)).alias("orders"),
+        F.coalesce("total_spent", F.lit(0).cast("decimal(38,2)")).alias("total_spent"), "first_order", "last_order")
+
+
 def reprice_catalog(products: DataFrame, new_prices: DataFrame) -> DataFrame:
     """Catalogue with the new prices applied to the changed ids."""
     change = new_prices.select(F.col("id"), F.col("new_price"))

@@ -94,7 +94,8 @@ def scd2_history(snapshots: DataFrame, tracked: tuple[str, ...] = HISTORY_TRACKE
 def apply_snapshot(dim: DataFrame | None, snapshot: DataFrame,
                    tracked: tuple[str, ...] = HISTORY_TRACKED,
                    stamp_entry_date: bool = False,
-                   last_applied: dt.date | None = None) -> DataFrame:
+                   last_applied: dt.date | None = None,
+                   added_on: str | None = None) -> DataFrame:
     """Apply one register snapshot (all rows share one snapshot_date) to a dimension.
 
     Returns the new dimension: closed history unchanged, current versions
@@ -102,7 +103,8 @@ def apply_snapshot(dim: DataFrame | None, snapshot: DataFrame,
     Raises ValueError when the snapshot is older than ``last_applied``, the date
     of the snapshot applied before, or than a version start or end already in the
     dimension.  First versions start in 1900, so only ``last_applied`` can tell
-    after a load that closed no version.
+    after a load that closed no version.  ``added_on`` names a column that keeps the
+    snapshot date by which a version was added.
     """
     rows = clean_snapshots(snapshot)
     snap_date = rows.agg(F.max("snapshot_date")).collect()[0][0]
@@ -112,7 +114,8 @@ def apply_snapshot(dim: DataFrame | None, snapshot: DataFrame,
         raise ValueError(f"snapshot {snap_date} is older than the last one, {last_applied}")
     as_of = F.lit(f"{snap_date:%Y-%m-%d} 00:00:00").cast("timestamp_ntz")
     stamp = int(f"{snap_date:%Y%m%d}")
-    cols = VERSION_COLUMNS + (["entry_date_key"] if stamp_entry_date else [])
+    cols = (VERSION_COLUMNS + (["entry_date_key"] if stamp_entry_date else [])
+            + ([added_on] if added_on else []))
     if dim is None:
         history = None
         current = None
@@ -145,6 +148,8 @@ def apply_snapshot(dim: DataFrame | None, snapshot: DataFrame,
                                  "is_current": F.lit(True)})
     if stamp_entry_date:
         opened = opened.withColumn("entry_date_key", F.lit(stamp))
+    if added_on:
+        opened = opened.withColumn(added_on, F.lit(snap_date))
     opened = _conform(consecutive_keys(opened, [F.col("building_id")], "building_sk",
                                        start=start)).select(*cols)
     parts = [p for p in (history, kept, closed) if p is not None]

@@ -84,6 +84,26 @@ FROM w LEFT JOIN shop_customers cu ON cu.id = w.cid WHERE rn = 1
 ORDERS_FULL_LOAD_SQL = _orders_sql("starts_with(source_file, 'transactions_')")
 
 
+def customer_order_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders and spending per customer id, so that namesakes stay apart."""
+    tx, products, customers = _inputs(spark, data_dir)
+    orders = materialize(O.load_orders(tx, products, customers, with_customer_id=True), f"{scratch_path(spark, 'retail')}/customer_orders")
+    return O.customer_history(orders, customers)
+
+
+CUSTOMER_ORDER_HISTORY_SQL = f"""
+WITH o AS ({ORDERS_FULL_LOAD_SQL.replace("SELECT tx_id AS", "SELECT cid AS customer_id, tx_id AS")}),
+per_id AS (
+  SELECT customer_id, count(*) AS orders, sum(amount) AS total_spent,
+         min(CAST(transaction_date AS TIMESTAMP)) AS first_order, max(CAST(transaction_date AS TIMESTAMP)) AS last_order
+  FROM o GROUP BY 1)
+SELECT coalesce(c.id, p.customer_id) AS customer_id,
+       CASE WHEN c.id IS NULL THEN 'Unknown' ELSE coalesce(first_name, '') || ' ' || coalesce(last_name, '') END AS customer_full_name,
+       coalesce(orders, 0) AS orders, CAST(coalesce(total_spent, 0) AS DECIMAL(38, 2)) AS total_spent, first_order, last_order
+FROM shop_customers c FULL JOIN per_id p ON p.customer_id = c.id
+"""
+
+
 def orders_delta_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full load plus ids above its largest id from the full and new files."""
     tx, products, customers = _inputs(spark, data_dir)
