@@ -14,6 +14,7 @@ from urbanlake.schemas import TOPIC_TABLES
 from urbanlake.session import scratch_path
 from urbanlake.sources.tables import read_lake_or_fallback
 from urbanlake.streaming import windows as WN
+from urbanlake.streaming.closing import closed_windows, write_closing_windows
 from urbanlake.streaming.enrich import live_status
 from urbanlake.streaming.ingest import ingest_topics
 from urbanlake.streaming.live import write_live_view
@@ -101,6 +102,29 @@ ORDER BY window_start DESC, avg_kwh DESC NULLS LAST, building_id
 """
 
 
+def live_energy_window_bounded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The energy windows with one hour to close, and the readings that came later."""
+    root = scratch_path(spark, "live")
+    readings = WN.event_time(read_table_stream(spark, data_dir, "energy_readings"))
+    write_closing_windows(readings, root, "live_energy_window_bounded").awaitTermination()
+    return closed_windows(spark, root, ended=True)
+
+
+LIVE_ENERGY_WINDOW_BOUNDED_SQL = f"""
+WITH e AS (
+  SELECT {_BUCKET} AS window_start, building_id, kwh, voltage,
+         coalesce(kafka_ts > {_BUCKET} + INTERVAL 3630 SECOND, false) AS late FROM energy_readings
+  WHERE try_strptime(ts, '%Y-%m-%dT%H:%M:%S') IS NOT NULL AND building_id IS NOT NULL),
+o AS (SELECT window_start, building_id, CASE WHEN NOT late THEN kwh END AS kwh,
+             CASE WHEN NOT late THEN voltage END AS voltage, late FROM e)
+SELECT window_start, window_start + INTERVAL 30 SECOND AS window_end, building_id, count(*) FILTER (NOT late) AS readings,
+       {_r('sum(CAST(CAST(kwh AS VARCHAR) AS DECIMAL(28, 10))) / count(kwh)', 2)} AS avg_kwh, {_r('max(kwh)', 2)} AS max_kwh,
+       {_r('sum(CAST(CAST(voltage AS VARCHAR) AS DECIMAL(28, 10))) / count(voltage)', 1)} AS avg_voltage,
+       count(*) FILTER (late) AS late_readings
+FROM o GROUP BY window_start, building_id
+"""
+
+
 def live_traffic_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """30-second tumbling windows per zone over the traffic stream."""
     agg = _run_window(spark, data_dir, "traffic_readings", WN.traffic_window,
