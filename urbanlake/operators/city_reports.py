@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from urbanlake.functions.bands import band
 from urbanlake.functions.time import parse_local_time
-from urbanlake.operators.keys import consecutive_keys
+from urbanlake.operators.keys import places_within
 from urbanlake.operators.lookups import bounded_broadcast
 
 COLLECT_ABOVE_PERCENT = 70
@@ -65,20 +65,14 @@ def traffic_before_calls(calls: DataFrame, traffic: DataFrame, minutes: int = 30
 
 def collection_round(readings: DataFrame, above: int = COLLECT_ABOVE_PERCENT) -> DataFrame:
     """The containers whose latest reading is above a fill level, numbered within their
-    zone, fullest first.
-
-    The numbers come from one consecutive numbering of all stops by zone, less what the
-    zones before have, so that no zone has to fit into one task."""
+    zone, fullest first."""
     usable = readings.withColumn("measured_at", parse_local_time("ts")).where(
         "container_id is not null and fill_level_percent is not null and measured_at is not null")
     latest = F.max_by(F.struct("zone_id", "building_id", "fill_level_percent", "measured_at"),
                       F.struct("measured_at", "kafka_ts", "kafka_partition", "kafka_offset"))
     full = usable.groupBy("container_id").agg(latest.alias("r")).select("container_id", "r.*").where(F.col("fill_level_percent") > above)
-    order = [F.col("zone_id").asc_nulls_first(), F.col("fill_level_percent").desc(), F.col("container_id").asc()]
-    placed = consecutive_keys(full, order, "_place")
-    firsts = placed.groupBy(F.col("zone_id").alias("_zone")).agg(F.min("_place").alias("_first"))
-    return placed.join(firsts, F.col("zone_id").eqNullSafe(F.col("_zone"))).select(
-        *full.columns, (F.col("_place") - F.col("_first") + 1).cast("int").alias("stop"))
+    stops = places_within(full, ["zone_id"], [F.col("fill_level_percent").desc(), F.col("container_id").asc()], "stop")
+    return stops.withColumn("stop", F.col("stop").cast("int"))
 
 
 def daily_scorecard(readings: dict[str, DataFrame], buildings: DataFrame, zones: DataFrame, first: dt.date, last: dt.date) -> DataFrame:

@@ -11,6 +11,8 @@ is safe to broadcast.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -39,6 +41,17 @@ def consecutive_keys(df: DataFrame, order: list[Column | str], key: str,
     return _partitioned_keys(df, order, key, start_col, partitions)
 
 
+def places_within(df: DataFrame, groups: list[str], order: list[Column], place: str) -> DataFrame:
+    """Add ``place`` numbering the rows of each group 1, 2, ... in a total ``order``.
+
+    All rows get one consecutive numbering by group, less the first number of their own
+    group, so that a large group doesn't have to fit into one task.  Null is a group."""
+    numbered = consecutive_keys(df, [F.col(g).asc_nulls_first() for g in groups] + order, "_place")
+    firsts = numbered.groupBy(*[F.col(g).alias(f"_g{k}") for k, g in enumerate(groups)]).agg(F.min("_place").alias("_first"))
+    own = reduce(lambda a, b: a & b, [F.col(g).eqNullSafe(F.col(f"_g{k}")) for k, g in enumerate(groups)])
+    return numbered.join(firsts, own).select(*df.columns, (F.col("_place") - F.col("_first") + 1).alias(place))
+
+
 def _partitioned_keys(df: DataFrame, order: list[Column | str], key: str, start_col: Column,
                       partitions: int | None) -> DataFrame:
     spark = df.sparkSession
