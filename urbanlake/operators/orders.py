@@ -127,6 +127,15 @@ def rejected_lines(tx: DataFrame, products: DataFrame,
                            F.col("_tx_id").alias("transaction_id"), status.alias("status"))
 
 
+def delta_orders(orders: DataFrame, tx: DataFrame, products: DataFrame, customers: DataFrame,
+                 rate: float = DEFAULT_USD_TO_EGP, files: tuple[str, ...] = DELTA_FILES) -> DataFrame:
+    """Orders with ids above the largest stored one (0 when there are none)."""
+    top = orders.agg(F.max("transaction_id")).collect()[0][0] or 0
+    candidates = files_starting_with(tx, files).where(parse_integer("transaction_id") > top)
+    lines = valid_lines(candidates, products)
+    return price_lines(pick_per_id(lines, "first"), customers, rate).select(*ORDER_COLUMNS)
+
+
 def load_orders_delta(orders: DataFrame, tx: DataFrame, products: DataFrame,
                       customers: DataFrame, rate: float = DEFAULT_USD_TO_EGP,
                       files: tuple[str, ...] = DELTA_FILES) -> DataFrame:
@@ -134,11 +143,8 @@ def load_orders_delta(orders: DataFrame, tx: DataFrame, products: DataFrame,
 
     Late lower ids and edits of loaded ids are ignored.
     """
-    top = orders.agg(F.max("transaction_id")).collect()[0][0] or 0
-    candidates = files_starting_with(tx, files).where(parse_integer("transaction_id") > top)
-    lines = valid_lines(candidates, products)
-    added = price_lines(pick_per_id(lines, "first"), customers, rate)
-    return orders.select(*ORDER_COLUMNS).unionByName(added.select(*ORDER_COLUMNS))
+    added = delta_orders(orders, tx, products, customers, rate, files)
+    return orders.select(*ORDER_COLUMNS).unionByName(added)
 
 
 def newest_source_file(tx: DataFrame) -> str | None:
@@ -147,16 +153,26 @@ def newest_source_file(tx: DataFrame) -> str | None:
     return row["source_file"] if row else None
 
 
+def changed_orders(tx: DataFrame, products: DataFrame, customers: DataFrame,
+                   rate: float = DEFAULT_USD_TO_EGP) -> DataFrame:
+    """The orders that one file adds or replaces; the last valid line of an id wins."""
+    lines = pick_per_id(valid_lines(tx, products), "last", ["line_no"])
+    return price_lines(lines, customers, rate).select(*ORDER_COLUMNS)
+
+
+def replace_orders(orders: DataFrame, changes: DataFrame) -> DataFrame:
+    """Orders with the changed ones in place of those that have their ids."""
+    kept = orders.join(changes.select("transaction_id"), "transaction_id", "left_anti")
+    return kept.select(*ORDER_COLUMNS).unionByName(changes.select(*ORDER_COLUMNS))
+
+
 def upsert_orders(orders: DataFrame, tx: DataFrame, products: DataFrame,
                   customers: DataFrame, rate: float = DEFAULT_USD_TO_EGP) -> DataFrame:
     """Merge the newest file: insert new ids, replace known ones; the last valid line wins."""
     newest = newest_source_file(tx)
     if newest is None:
         return orders
-    lines = valid_lines(tx.where(F.col("source_file") == newest), products)
-    changes = price_lines(pick_per_id(lines, "last", ["line_no"]), customers, rate)
-    kept = orders.join(changes.select("transaction_id"), "transaction_id", "left_anti")
-    return kept.select(*ORDER_COLUMNS).unionByName(changes.select(*ORDER_COLUMNS))
+    return replace_orders(orders, changed_orders(tx.where(F.col("source_file") == newest), products, customers, rate))
 
 
 def merge_files(orders: DataFrame, tx: DataFrame, products: DataFrame, customers: DataFrame,
@@ -165,9 +181,7 @@ def merge_files(orders: DataFrame, tx: DataFrame, products: DataFrame, customers
     the oldest to the newest, ties by name: an id gets its last valid line of the newest
     file that has one."""
     aged = tx.withColumn("source_file", F.struct("file_modified", "source_file"))
-    changes = price_lines(pick_per_id(valid_lines(aged, products), "last"), customers, rate)
-    kept = orders.join(changes.select("transaction_id"), "transaction_id", "left_anti")
-    return kept.select(*ORDER_COLUMNS).unionByName(changes.select(*ORDER_COLUMNS))
+    return replace_orders(orders, price_lines(pick_per_id(valid_lines(aged, products), "last"), customers, rate))
 
 
 def customer_history(orders: DataFrame, customers: DataFrame) -> DataFrame:
