@@ -7,6 +7,8 @@ session's shared checkpoint folder and returns the written rows.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -284,6 +286,45 @@ WHERE {_real_date('s.date_key')}
 """
 
 
+def fact_load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings that the facts leave out and why, each table's stored whole for repair."""
+    needed = sorted({lk.dimension for spec in FA.FACTS.values() for lk in spec.lookups})
+    dims = load_dimensions(spark, data_dir, needed, calendar_tables=READING_TABLES)
+    root = scratch_path(spark, "rejects")
+    return reduce(DataFrame.unionByName, (
+        materialize(FA.rejected_readings(read_table(spark, data_dir, spec.source), dims, spec), f"{root}/{spec.source}")
+        .select(F.lit(spec.source).alias("table_name"), "kafka_partition", "kafka_offset", "failed_lookups")
+        for spec in FA.FACTS.values()))
+
+
+def _rejects_sql(table: str, **lookups: str) -> str:
+    """``lookups`` give, by name in alphabetical order, the condition that each lookup holds."""
+    failed = ", ".join(f"CASE WHEN ({holds}) IS NOT TRUE THEN '{name}' END" for name, holds in lookups.items())
+    return (f"SELECT '{table}' AS table_name, kafka_partition, kafka_offset, concat_ws(',', {failed}) AS failed_lookups "
+            f"FROM {table} r WHERE failed_lookups != ''")
+
+
+def _code_known(column: str, kind: str) -> str:
+    return f"{_clean(column)} IN (SELECT code FROM k WHERE code_type = '{kind}' AND code IS NOT NULL)"
+
+
+_CURRENT_SQL = f"{_clean('building_id')} IN (SELECT building_id FROM bv WHERE is_current)"
+_DEVICE_SQL = f"{_clean('device_id')} IN (SELECT device_id FROM d)"
+_ZONE_SQL = _code_known("zone_id", "zone")
+_DAY_SQL = _real_date("date_key")
+
+FACT_LOAD_REJECTS_SQL = f"""
+WITH {_BUILDINGS_CTE}, d AS ({_DEVICES_DIM_SQL}), k AS ({_CODE_KEYS_SQL})
+{_rejects_sql('energy_readings', building=_CURRENT_SQL, calendar=_DAY_SQL, device=_DEVICE_SQL)}
+UNION ALL {_rejects_sql('traffic_readings', calendar=_DAY_SQL, device=_DEVICE_SQL, zone=_ZONE_SQL)}
+UNION ALL {_rejects_sql('bus_pings', calendar=_DAY_SQL, route=_code_known('route_id', 'route'), zone=_ZONE_SQL)}
+UNION ALL {_rejects_sql('bin_readings', building=_CURRENT_SQL, calendar=_DAY_SQL, truck=_code_known('truck_id', 'truck'), zone=_ZONE_SQL)}
+UNION ALL {_rejects_sql('emergency_calls', building=f"""EXISTS (SELECT 1 FROM bv WHERE bv.building_id = {_clean('r.building_id')}
+  AND bv.valid_from <= r.reported_at AND r.reported_at < coalesce(bv.valid_to, TIMESTAMP '9999-12-31 00:00:00'))""",
+  calendar=_DAY_SQL, event_type=_code_known('event_type_id', 'event_type'), zone=_ZONE_SQL)}
+"""
+
+
 def fact_traffic_keep_unmatched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Traffic fact keeping every reading, NULL keys where lookups fail."""
     spec = FA.FACTS["traffic"]
