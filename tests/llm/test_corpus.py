@@ -143,6 +143,41 @@ def test_long_lines_with_a_passage_cut_are_similar():
     assert similar(np.array([0, 0, 1, 0]), np.array([1, 2, 2, 3])).tolist() == [True, False, True, False]
 
 
+def changed_lines():
+    """Unrelated lines and copies with words changed, removed or repeated."""
+    rng = np.random.default_rng(12)
+    lines = [rng.integers(0, 5000, rng.integers(1, 60)).astype(np.uint64) for _ in range(300)]
+    for line in lines[:100]:
+        copy = line.copy()
+        copy[rng.integers(0, len(copy), rng.integers(0, len(copy) // 4 + 1))] = 7
+        lines += [copy, np.delete(line, np.s_[3:3 + len(line) // 6]), np.insert(line, 0, line[:len(line) // 5])]
+    return lines
+
+
+def test_few_lines_of_a_large_group_meet_but_all_similar_ones():
+    lines = changed_lines()
+    sizes = np.array([len(x) for x in lines])
+    counts = np.bincount(np.concatenate(lines).astype(np.int64), minlength=line_dedup.WORD_CLASSES)
+    rarest = [set(x.tolist()) for x in line_dedup.rarest_words(lines, counts, 0.8)]
+    a, b = np.triu_indices(len(lines), 1)
+    distance = line_dedup.edit_distances([lines[k] for k in a], [lines[k] for k in b], 80)
+    similar = distance <= 0.2 * np.maximum(sizes[a], sizes[b]) + 1e-9
+    meet = np.array([not rarest[i].isdisjoint(rarest[j]) for i, j in zip(a, b)])
+    assert similar.sum() > 200 and meet[similar].all() and meet.mean() < 0.05
+    starts = np.cumsum(sizes) - sizes
+    assert (line_dedup.one_gap_distances(np.concatenate(lines), starts, sizes, a, b) >= distance).all()
+
+
+def test_large_groups_give_the_links_of_small_ones(spark, monkeypatch):
+    rows = [(i, i % 2, 300, x.tobytes()) for i, x in enumerate(changed_lines())]
+    lines = spark.createDataFrame(rows, "number long, root long, size long, words binary")
+    found = []
+    for limit in (1000, 10):
+        monkeypatch.setattr(line_dedup, "GROUP_ROWS", limit)
+        found.append(sorted(map(tuple, groups.components(line_dedup.similar_lines(lines, 0.8), "lines").collect())))
+    assert found[0] == found[1] and len(found[0]) > 100
+
+
 def test_components_join_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(60)] + [(100, i) for i in range(101, 130)] + [(7, 7)]
     found = {r.key: r.root for r in groups.components(spark.createDataFrame(links, "a long, b long"), "test").collect()}
