@@ -9,7 +9,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from urbanlake.llm import hard_negatives, simhash_join
+from urbanlake.llm import groups, hard_negatives, simhash_join
 
 
 def fingerprint(text):
@@ -51,6 +51,13 @@ def test_rows_without_an_id_or_with_a_repeated_one(spark):
     assert found == [(0, 0), (0, 5), (3, 3), (5, 3), (5, 5)]
 
 
+def test_rows_of_a_bucket_are_read_once(spark):
+    rows = spark.range(20).withColumn("bucket", F.col("id") % 7)
+    cells = groups.in_cells(rows, "bucket", "id", 100)
+    assert cells._jdf.queryExecution().executedPlan().toString().count("Range (") == 1
+    assert cells.count() == 20
+
+
 @pytest.mark.parametrize("limit", [1, 8, 5000])
 def test_no_link_is_lost_however_often_variants_are_split(spark, monkeypatch, limit):
     monkeypatch.setattr(simhash_join, "BUCKET_ROWS", limit)
