@@ -58,6 +58,13 @@ def test_rows_of_a_bucket_are_read_once(spark):
     assert cells.count() == 20
 
 
+def test_no_join_gathers_rows_in_the_driver(spark):
+    docs = spark.createDataFrame([(i, f"a b c {i % 3}") for i in range(9)], "doc_id long, text string")
+    found = simhash_join.near_copies(docs)
+    assert found.count() == 9
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("limit", [1, 8, 5000])
 def test_no_link_is_lost_however_often_variants_are_split(spark, monkeypatch, limit):
     monkeypatch.setattr(simhash_join, "BUCKET_ROWS", limit)

@@ -21,7 +21,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from urbanlake.llm import spans
@@ -96,8 +96,8 @@ def shared_variants(prints: DataFrame) -> DataFrame:
     level, bits, found = prints.select("print", F.lit(0).cast("long").alias("bucket"), F.col("print").alias("free")), BITS, []
     while True:
         variants = level.select("print", F.explode(one_bit_deleted(F.col("bucket"), F.col("free"), bits)).alias("v")).select("print", "v.*")
-        sizes = variants.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-        shared = stored(variants.join(sizes, "bucket"), "simhash-variants")
+        size = F.count("*").over(Window.partitionBy("bucket"))
+        shared = stored(variants.withColumn("size", size).where("size > 1"), "simhash-variants")
         large = shared.where(F.col("size") > BUCKET_ROWS)
         if bits == LEAST_SPLIT_BITS or large.isEmpty():
             return reduce(DataFrame.unionByName, [*found, shared.select("bucket", "print")])
@@ -130,11 +130,11 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     prints = stored(docs.select(F.col(id_col).alias("id"), simhash(F.col(text_col)).alias("print")), "simhash-prints")
     classes = stored(prints.groupBy("print").agg(F.min("id").alias("least")), "simhash-classes")
     groups = components(near_prints(shared_variants(classes.select("print"))), "simhash-groups").withColumnRenamed("key", "print")
-    linked = classes.join(groups, "print")
+    linked = classes.join(groups.hint("merge"), "print")
     names = linked.groupBy("root").agg(F.min("least").alias("reached"))
-    reached = classes.join(groups.join(names, "root").select("print", "reached"), "print", "left").select(
+    reached = classes.join(groups.join(names.hint("merge"), "root").select("print", "reached").hint("merge"), "print", "left").select(
         "print", F.coalesce("reached", "least").alias("component_id"))
-    return prints.join(reached, "print").select(
+    return prints.join(reached.hint("merge"), "print").select(
         F.col("id").alias(id_col), F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
 
 
