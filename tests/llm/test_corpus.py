@@ -2,6 +2,7 @@
 
 import math
 import random
+import tracemalloc
 from itertools import combinations, product
 
 import numpy as np
@@ -248,3 +249,21 @@ def test_token_totals_are_additive_and_commit_once(spark, tmp_path):
     assert not totals.commit("day-1", inserted=[first])
     assert totals.commit("day-2", inserted=[rows(("a", "en", "v2", 7))], deleted=[rows(("a", "en", "v1", 5), ("b", None, "v1", None))])
     assert sorted(map(tuple, totals.totals().collect())) == [("a", "en", "v1", 1, 10), ("a", "en", "v2", 1, 7)]
+
+
+def test_line_hashes_follow_most_words_and_are_made_in_small_parts():
+    rng = np.random.default_rng(4)
+    sizes = np.array([1, 2, 255, 256, 700, 40_000, 3])
+    bounds = np.concatenate([[0], np.cumsum(sizes)])
+    words = rng.integers(0, 2**63, bounds[-1]).astype(np.uint64)
+    wide = np.stack([line_dedup.spans.mix(words + np.uint64(k)) for k in range(4)], 1).view(np.uint8)
+    bits = np.unpackbits(wide, axis=1)
+    most = [np.packbits(2 * bits[a:b].sum(0, dtype=int) > b - a) for a, b in zip(bounds[:-1], bounds[1:])]
+    assert np.array_equal(line_dedup.sim_hashes(words, bounds), most)
+
+    words = rng.integers(0, 2**63, 1_000_000).astype(np.uint64)
+    tracemalloc.start()
+    line_dedup.sim_hashes(words, np.arange(0, 1_000_001, 50))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 16 << 20
